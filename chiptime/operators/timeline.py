@@ -11,13 +11,15 @@ from chiptime.settings import DEFAULT_EVENT, EventSettings
 TIMELINE_ELEMENT = "struct<checkpointId:string,checkpointAt:string>"
 
 
-def gold_timeline(silver: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
+def gold_timeline(silver: DataFrame, event: EventSettings = DEFAULT_EVENT, by: tuple[str, ...] = ()) -> DataFrame:
     """(bib, checkpoints) from silver scan rows; untimed rows and bibs are left out.
 
     Runners sharing a bib are merged into one document. Elements are sorted
     inside each array by course position (null first), time and checkpoint id
     (null first), so the order never depends on how rows were shuffled; each
     array is bounded by the checkpoints of the runners holding that bib.
+    ``by`` adds grouping columns in front of ``bib`` (for example the route),
+    so every route's documents come out of one aggregation.
     """
     timed = silver.filter(F.col("scannedAt").isNotNull())
     element = F.struct(
@@ -28,8 +30,11 @@ def gold_timeline(silver: DataFrame, event: EventSettings = DEFAULT_EVENT) -> Da
         F.col("checkpoint_id").alias("checkpointId"),
         format_local_iso("scannedAt", event.zone).alias("checkpointAt"),
     )
-    grouped = timed.groupBy(F.col("bibNumber").alias("bib")).agg(F.array_sort(F.collect_list(element)).alias("els"))
+    grouped = timed.groupBy(*by, F.col("bibNumber").alias("bib")).agg(
+        F.array_sort(F.collect_list(element)).alias("els")
+    )
     return grouped.select(
+        *by,
         "bib",
         F.transform(
             "els", lambda e: F.struct(e["checkpointId"].alias("checkpointId"), e["checkpointAt"].alias("checkpointAt"))

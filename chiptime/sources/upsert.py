@@ -1,0 +1,75 @@
+"""Upserts into a Parquet table partitioned by hash buckets of a key.
+
+Rows live in ``bucket=<b>`` folders, ``b`` being a hash of the bucket key.
+An upsert replaces every stored row whose match key equals an incoming
+row's, rewriting only the buckets the incoming rows fall in. The new content
+of those buckets is checkpointed to the shared folder before the stored files
+are replaced, so the write never reads what it overwrites, and a retried or
+repeated upsert of the same rows gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "bucket"
+
+
+def bucket_of(cols: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_bucketed(df: DataFrame, path: str, bucket_cols: Sequence[str], buckets: int) -> None:
+    """Replace the whole table at ``path`` with ``df``."""
+    df.withColumn(BUCKET, bucket_of(bucket_cols, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    match_cols: Sequence[str],
+    bucket_cols: Sequence[str],
+    buckets: int,
+) -> None:
+    """Replace stored rows matching ``updates`` on ``match_cols`` (nulls match nulls).
+
+    ``bucket_cols`` must be a subset of ``match_cols`` so matching rows share
+    a bucket. A table that does not exist yet is created from ``updates``.
+    """
+    if not set(bucket_cols) <= set(match_cols):
+        raise ValueError("bucket columns must be part of the match columns")
+    incoming = updates.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
+    if not table_exists(spark, path):
+        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    touched = incoming.select(BUCKET).distinct()
+    keys = incoming.select(*[F.col(c).alias(f"_k_{c}") for c in match_cols]).distinct()
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in match_cols])
+    kept = stored.join(touched, BUCKET, "left_semi").join(keys, cond, "left_anti")
+    fresh = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
+    (
+        fresh.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
