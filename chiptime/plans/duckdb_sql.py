@@ -125,23 +125,23 @@ def with_core(tail: str, **kw) -> str:
     return "WITH " + core_ctes(**kw) + tail
 
 
-SILVER_ROUTE_FILTER = "WHERE corrected_route = '{route}'"
+def gold_cte(route: str = "ALL", event: EventSettings = DEFAULT_EVENT) -> str:
+    """A ``gold`` CTE (to follow the core CTEs): documents of a run of ``route``."""
+    where = "" if route.upper() == "ALL" else f"AND corrected_route = '{route.upper()}'"
+    return f"""
+, gold AS (
+  SELECT bibNumber AS bib,
+         list(struct_pack(checkpointId := checkpoint_id, checkpointAt := {local_iso('scannedAt', event.zone)})
+              ORDER BY sequenceOrder ASC NULLS FIRST, scannedAt ASC, checkpoint_id ASC NULLS FIRST) AS checkpoints
+  FROM reconciled WHERE scannedAt IS NOT NULL {where}
+  GROUP BY bibNumber)
+"""
 
 
 def gold_timeline_sql(route: str = "ALL", event: EventSettings = DEFAULT_EVENT) -> str:
     """Gold documents of a run of ``route`` as (bib, checkpoints)."""
     sheets = tuple(s.sheet for s in event.sheets_for(route))
-    where = "" if route.upper() == "ALL" else f"AND corrected_route = '{route.upper()}'"
-    return with_core(
-        f"""
-SELECT bibNumber AS bib,
-       list(struct_pack(checkpointId := checkpoint_id, checkpointAt := {local_iso('scannedAt', event.zone)})
-            ORDER BY sequenceOrder ASC NULLS FIRST, scannedAt ASC, checkpoint_id ASC NULLS FIRST) AS checkpoints
-FROM reconciled WHERE scannedAt IS NOT NULL {where}
-GROUP BY bibNumber
-""",
-        sheets=sheets,
-    )
+    return with_core(gold_cte(route, event) + "SELECT bib, checkpoints FROM gold", sheets=sheets)
 
 
 CHECKPOINT_DIM_SQL = with_core("SELECT * FROM checkpoint_dim")
@@ -164,3 +164,188 @@ CORRECTION_AUDIT_SQL = with_core(
     "SELECT bibNumber, checkpoint_id, correction_note, corrected_route FROM deduped WHERE was_corrected"
 )
 GOLD_TIMELINE_SQL = gold_timeline_sql("ALL")
+
+
+def sheet_route_case(col: str = "sheet", event: EventSettings = DEFAULT_EVENT) -> str:
+    return "CASE " + " ".join(f"WHEN {col} = '{s.sheet}' THEN '{s.route}'" for s in event.sheets) + " END"
+
+
+def clock_minutes(time_col: str) -> str:
+    return integer_or_null(f"rpad(coalesce(string_split({time_col}, '.')[2], '00'), 2, '0')")
+
+
+def clock_hours(time_col: str) -> str:
+    return f"coalesce({integer_or_null(f'string_split({time_col}, chr(46))[1]')}, 0)"
+
+
+def trunc_seconds(start: str, end: str) -> str:
+    return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 1000000.0) AS BIGINT)"
+
+
+SHEET_NAMES = ", ".join(f"'{s.sheet}'" for s in DEFAULT_EVENT.sheets)
+
+CHECKPOINT_STAGES_SQL = "SELECT * FROM stages WHERE type = 'checkpoint'"
+STAGE_PLACE_KEYS_SQL = f"SELECT id, name, {place_key('name')} AS place_key FROM stages"
+SILVER_RUNNERS_10KM_SQL = with_core("SELECT * FROM runner_dim WHERE route = '10KM'")
+SILVER_CHECKPOINTS_10KM_SQL = with_core("SELECT * FROM checkpoint_dim WHERE checkpoint_route = '10KM'")
+ORPHAN_ROUTE_REFS_SQL = """
+SELECT 'stages' AS source, id, route FROM stages s
+WHERE route IS NULL OR NOT EXISTS (SELECT 1 FROM routes r WHERE r.id = s.route)
+UNION ALL
+SELECT 'runners', id, route FROM runners u
+WHERE route IS NULL OR NOT EXISTS (SELECT 1 FROM routes r WHERE r.id = u.route)
+"""
+PARSE_SCAN_TIMES_SQL = f"SELECT id, scannedAt AS scannedAt_raw, {parsed_scan_time('scannedAt')} AS scannedAt FROM checkins"
+JUNK_SCAN_TIMES_SQL = f"SELECT * FROM checkins WHERE ({parsed_scan_time('scannedAt')}) IS NULL"
+SHEET_TAG_PLACES_SQL = f"""
+SELECT st.workbook, st.sheet, st.rowNumber, st.Tag, tp.place
+FROM sheet_times st
+LEFT JOIN (SELECT DISTINCT ON (route, tag) route, tag, place FROM tag_places) tp
+  ON tp.route = {sheet_route_case('st.sheet')} AND tp.tag = st.Tag
+"""
+SHEET_CLOCK_TIMES_SQL = f"""
+WITH c AS (
+  SELECT workbook, sheet, rowNumber, Time, {clock_hours('Time')} AS h, {clock_minutes('Time')} AS m FROM sheet_times)
+SELECT workbook, sheet, rowNumber, Time,
+       TIMESTAMP '{DEFAULT_EVENT.event_day} 00:00:00' + to_hours(h) + to_minutes(m) AS local_time,
+       timezone('UTC', timezone('{DEFAULT_EVENT.zone}', TIMESTAMP '{DEFAULT_EVENT.event_day} 00:00:00' + to_hours(h) + to_minutes(m))) AS scannedAt
+FROM c WHERE m IS NOT NULL
+"""
+UNREADABLE_CLOCK_SHEET_ROWS_SQL = f"SELECT * FROM sheet_times WHERE Time IS NOT NULL AND ({clock_minutes('Time')}) IS NULL"
+CONFLICTING_SCAN_IDS_SQL = """
+SELECT id, sum(n) AS rows, count(*) AS versions
+FROM (SELECT id, runner, checkpoint, scannedAt, receivedAt, count(*) AS n FROM checkins GROUP BY ALL)
+GROUP BY id HAVING count(*) > 1
+"""
+LATE_SCAN_REPORT_SQL = f"""
+WITH t AS (SELECT checkpoint, id, epoch_us(receivedAt) - epoch_us({parsed_scan_time('scannedAt')}) AS d FROM checkins)
+SELECT checkpoint, count(*) AS late_rows, count(DISTINCT id) AS late_ids, CAST(floor(max(d) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM t WHERE d > 3600000000 GROUP BY checkpoint
+"""
+UNKNOWN_RUNNER_SCANS_SQL = """
+SELECT runner, count(*) AS scan_rows, count(DISTINCT id) AS scan_ids,
+       min(receivedAt) AS first_received, max(receivedAt) AS last_received
+FROM checkins c WHERE runner IS NULL OR NOT EXISTS (SELECT 1 FROM runners r WHERE r.id = c.runner)
+GROUP BY runner
+"""
+DUPLICATE_SCAN_PAIRS_SQL = f"""
+SELECT runner, checkpoint, count(DISTINCT id) AS scans,
+       min({parsed_scan_time('scannedAt')}) AS first_scan, max({parsed_scan_time('scannedAt')}) AS last_scan
+FROM checkins WHERE runner IS NOT NULL AND checkpoint IS NOT NULL
+GROUP BY runner, checkpoint HAVING count(DISTINCT id) >= 2
+"""
+BIB_COLLISIONS_SQL = with_core("""
+SELECT bibNumber, count(*) AS runners, list_sort(list(runner_id)) AS runner_ids
+FROM runner_dim GROUP BY bibNumber HAVING bibNumber IS NULL OR count(*) >= 2
+""")
+UNKNOWN_BIB_SHEET_ROWS_SQL = with_core(f"""
+SELECT st.* FROM sheet_times st WHERE st.sheet IN ({SHEET_NAMES})
+  AND (st.BIB IS NULL OR NOT EXISTS (SELECT 1 FROM runner_dim d WHERE d.bibNumber = st.BIB))
+""")
+UNMAPPED_TAG_SHEET_ROWS_SQL = with_core(f"""
+SELECT st.* FROM sheet_times st WHERE st.sheet IN ({SHEET_NAMES})
+  AND NOT EXISTS (SELECT 1 FROM tag_places tp JOIN checkpoint_dim cp
+                  ON cp.place_key = tp.place AND cp.checkpoint_route = tp.route
+                  WHERE tp.route = {sheet_route_case('st.sheet')} AND tp.tag = st.Tag)
+""")
+SCANS_WITH_RUNNER_NAMES_SQL = "SELECT c.*, r.name FROM checkins c LEFT JOIN runners r ON c.runner = r.id"
+SORTED_SILVER_SCANS_SQL = with_core("""
+SELECT row_number() OVER (ORDER BY bibNumber ASC NULLS FIRST, sequenceOrder ASC NULLS FIRST,
+                          checkpoint_id ASC NULLS FIRST, runner_id ASC NULLS FIRST, scannedAt ASC NULLS FIRST) AS position, *
+FROM reconciled
+""")
+GOLD_TIMELINE_FLAT_SQL = with_core(gold_cte("ALL") + """
+SELECT bib, CAST(i AS INTEGER) AS pos, checkpoints[i].checkpointId AS checkpointId, checkpoints[i].checkpointAt AS checkpointAt
+FROM gold, range(1, len(checkpoints) + 1) t(i)
+""")
+
+_COURSE_PAIRS = """
+, timed AS (
+  SELECT *, lag(checkpoint_id) OVER w AS from_checkpoint, lag(sequenceOrder) OVER w AS from_seq,
+         lag(scannedAt) OVER w AS from_at, row_number() OVER w AS n
+  FROM reconciled WHERE scannedAt IS NOT NULL AND sequenceOrder IS NOT NULL
+  WINDOW w AS (PARTITION BY runner_id ORDER BY sequenceOrder, scannedAt, checkpoint_id))
+"""
+SPLIT_TIMES_SQL = with_core(_COURSE_PAIRS + f"""
+SELECT runner_id, bibNumber, from_checkpoint, checkpoint_id AS to_checkpoint,
+       {trunc_seconds('from_at', 'scannedAt')} AS split_seconds
+FROM timed WHERE n > 1
+""")
+OUT_OF_ORDER_TIMES_SQL = with_core(_COURSE_PAIRS + """
+SELECT runner_id, bibNumber, from_checkpoint, checkpoint_id AS to_checkpoint, from_at, scannedAt AS to_at
+FROM timed WHERE n > 1 AND sequenceOrder > from_seq AND scannedAt < from_at
+""")
+LAST_SEEN_POSITION_SQL = with_core("""
+SELECT runner_id, bibNumber, checkpoint_id, sequenceOrder, scannedAt, corrected_route FROM (
+  SELECT *, row_number() OVER (PARTITION BY runner_id
+            ORDER BY sequenceOrder DESC NULLS LAST, scannedAt DESC, checkpoint_id DESC) AS rk
+  FROM reconciled WHERE scannedAt IS NOT NULL) WHERE rk = 1
+""")
+MISSING_CHECKPOINTS_PER_RUNNER_SQL = with_core("""
+SELECT d.runner_id, d.bibNumber, cp.checkpoint_id, cp.sequenceOrder
+FROM runner_dim d JOIN checkpoint_dim cp ON cp.checkpoint_route = d.route
+WHERE d.route IS NOT NULL
+  AND EXISTS (SELECT 1 FROM reconciled s WHERE s.runner_id = d.runner_id AND s.scannedAt IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM reconciled s WHERE s.runner_id = d.runner_id
+                  AND s.checkpoint_id = cp.checkpoint_id AND s.scannedAt IS NOT NULL)
+""")
+CHECKPOINT_PASSAGE_COUNTS_SQL = with_core("""
+SELECT corrected_route, checkpoint_id, count(DISTINCT runner_id) AS runners,
+       min(scannedAt) AS first_at, max(scannedAt) AS last_at
+FROM reconciled WHERE checkpoint_id IS NOT NULL AND scannedAt IS NOT NULL
+GROUP BY corrected_route, checkpoint_id
+""")
+_FLAGS = """
+, flags AS (
+  SELECT d.*, EXISTS (SELECT 1 FROM app_scans a WHERE a.runner_id = d.runner_id) AS in_app,
+         EXISTS (SELECT 1 FROM sheet_scans s WHERE s.runner_id = d.runner_id) AS in_sheet
+  FROM runner_dim d)
+"""
+SOURCE_OVERLAP_BY_ROUTE_SQL = with_core(_FLAGS + """
+SELECT route, count(*) AS runners,
+       count(*) FILTER (WHERE in_app AND NOT in_sheet) AS app_only,
+       count(*) FILTER (WHERE in_sheet AND NOT in_app) AS sheet_only,
+       count(*) FILTER (WHERE in_app AND in_sheet) AS both,
+       count(*) FILTER (WHERE NOT in_app AND NOT in_sheet) AS neither
+FROM flags GROUP BY route
+""")
+RUNNERS_WITHOUT_SCANS_SQL = with_core(_FLAGS + """
+SELECT runner_id, bibNumber, route FROM flags WHERE NOT in_app AND NOT in_sheet
+""")
+SHEET_VS_APP_TIME_GAP_SQL = with_core(f"""
+, a AS (SELECT runner_id, checkpoint_id, min(scannedAt) AS app_at FROM app_scans
+        WHERE scannedAt IS NOT NULL GROUP BY ALL),
+  s AS (SELECT runner_id, checkpoint_id, min(scannedAt) AS sheet_at FROM sheet_scans
+        WHERE scannedAt IS NOT NULL GROUP BY ALL)
+SELECT a.runner_id, a.checkpoint_id, app_at, sheet_at, {trunc_seconds('app_at', 'sheet_at')} AS gap_seconds
+FROM a JOIN s ON a.runner_id = s.runner_id AND a.checkpoint_id = s.checkpoint_id
+""")
+WRONG_ROUTE_BY_CHECKPOINT_SQL = with_core("""
+SELECT d.route AS registered_route, k.corrected_route AS scanned_route, k.checkpoint_id, count(*) AS scans
+FROM deduped k JOIN runner_dim d ON d.runner_id = k.runner_id
+WHERE k.source_priority = 0 AND k.was_corrected
+GROUP BY ALL
+""")
+ZERO_HOUR_SHEET_SCANS_SQL = with_core(f"""
+SELECT s.runner_id, s.checkpoint_id, s.scannedAt, s.workbook, s.sheet, s.rowNumber, s.Time,
+       coalesce(k.source_priority = s.source_priority AND k.scannedAt IS NOT DISTINCT FROM s.scannedAt, false) AS won
+FROM sheet_scans s
+LEFT JOIN deduped k ON k.runner_id = s.runner_id AND k.checkpoint_id IS NOT DISTINCT FROM s.checkpoint_id
+WHERE ({integer_or_null("string_split(s.Time, '.')[1]")}) IS NULL
+""")
+RUNNERS_OVER_25_SQL = "SELECT id, name, city, 2025 - birthYear AS age FROM runners WHERE 2025 - birthYear > 25"
+RUNNER_AGE_GROUPS_SQL = """
+SELECT id, 2025 - birthYear AS age, 2025 - birthYear >= 18 AS is_adult,
+       CASE WHEN 2025 - birthYear < 30 THEN 'young' WHEN 2025 - birthYear < 50 THEN 'middle' ELSE 'senior' END AS age_group
+FROM runners
+"""
+CITY_AGE_STATS_SQL = """
+SELECT city, count(*) AS total, avg(2025 - birthYear) AS avg_age, max(2025 - birthYear) AS max_age
+FROM runners GROUP BY city
+"""
+ADULTS_PER_CITY_SQL = "SELECT city, count(*) AS count FROM runners WHERE 2025 - birthYear > 18 GROUP BY city"
+CLEAN_CITY_SUMMARY_SQL = """
+SELECT lower(trim(city, ' ')) AS city, count(*) AS user_count, round(avg(2025 - birthYear), 1) AS avg_age
+FROM runners WHERE 2025 - birthYear > 0 AND 2025 - birthYear < 120
+GROUP BY lower(trim(city, ' '))
+"""
