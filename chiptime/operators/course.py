@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chiptime.functions.clock import ntz_micros, seconds_between
-from chiptime.operators.joins import broadcast_if_small
+from chiptime.operators.joins import hint_broadcast
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error;
 # small counts stay exact because the sketch keeps individual hashes until it
@@ -63,40 +63,29 @@ def out_of_order_times(silver: DataFrame) -> DataFrame:
 
 def last_seen_position(silver: DataFrame) -> DataFrame:
     """Each runner's furthest timed checkpoint (position, then time, then id)."""
-    best = F.max(
-        F.struct(
-            F.col("sequenceOrder").isNotNull().alias("k"),
-            F.col("sequenceOrder"),
-            F.col("scannedAt"),
-            F.col("checkpoint_id"),
-            F.col("bibNumber"),
-            F.col("corrected_route"),
-        )
+    w = Window.partitionBy("runner_id").orderBy(
+        F.col("sequenceOrder").desc_nulls_last(), F.col("scannedAt").desc(), F.col("checkpoint_id").desc()
     )
     return (
         silver.filter(F.col("scannedAt").isNotNull())
-        .groupBy("runner_id")
-        .agg(best.alias("b"))
-        .select(
-            "runner_id",
-            F.col("b.bibNumber").alias("bibNumber"),
-            F.col("b.checkpoint_id").alias("checkpoint_id"),
-            F.col("b.sequenceOrder").alias("sequenceOrder"),
-            F.col("b.scannedAt").alias("scannedAt"),
-            F.col("b.corrected_route").alias("corrected_route"),
-        )
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .select("runner_id", "bibNumber", "checkpoint_id", "sequenceOrder", "scannedAt", "corrected_route")
     )
 
 
-def missing_checkpoints(silver: DataFrame, roster: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def missing_checkpoints(
+    silver: DataFrame, roster: DataFrame, checkpoints: DataFrame, broadcast: bool = False
+) -> DataFrame:
     """For runners with timed scans, their route's checkpoints they have no timed scan at."""
     timed = silver.filter(F.col("scannedAt").isNotNull())
     active = timed.select("runner_id").distinct()
-    route_cps = broadcast_if_small(
+    route_cps = hint_broadcast(
         checkpoints.filter(F.col("checkpoint_route").isNotNull()).select(
             F.col("checkpoint_route").alias("cp_route"), F.col("checkpoint_id").alias("cp_id"),
             F.col("sequenceOrder").alias("cp_seq"),
-        )
+        ),
+        broadcast,
     )
     expected = (
         roster.filter(F.col("route").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.functions.text import bib_text, place_key
-from chiptime.operators.joins import broadcast_if_small
+from chiptime.operators.joins import hint_broadcast
 from chiptime.settings import normalize_route_arg
 
 CHECKPOINT_COLUMNS = ["checkpoint_id", "checkpoint_route", "sequenceOrder", "checkpoint_name", "place_key"]
@@ -18,19 +18,19 @@ def checkpoint_stages(stages: DataFrame, kind: str = "checkpoint") -> DataFrame:
     return stages.filter(F.col("type") == F.lit(kind))
 
 
-def route_names(routes: DataFrame) -> DataFrame:
-    """Route id -> name lookup, broadcast when small."""
-    return broadcast_if_small(routes.select(F.col("id").alias("route_id"), F.col("name").alias("route_name")))
+def route_names(routes: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Route id -> name lookup (broadcast when its size is known to be small)."""
+    return hint_broadcast(routes.select(F.col("id").alias("route_id"), F.col("name").alias("route_name")), broadcast)
 
 
-def checkpoint_dim(stages: DataFrame, routes: DataFrame) -> DataFrame:
+def checkpoint_dim(stages: DataFrame, routes: DataFrame, broadcast: bool = False) -> DataFrame:
     """Every checkpoint stage with its route name and place key.
 
     The route name is null when the stage's route is null or unknown. Stages
     naming the same place all stay: the place key is how spreadsheet tags find
     their checkpoint.
     """
-    names = route_names(routes)
+    names = route_names(routes, broadcast)
     return (
         checkpoint_stages(stages)
         .join(names, F.col("route") == F.col("route_id"), "left")
@@ -44,9 +44,9 @@ def checkpoint_dim(stages: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def runner_dim(runners: DataFrame, routes: DataFrame) -> DataFrame:
+def runner_dim(runners: DataFrame, routes: DataFrame, broadcast: bool = False) -> DataFrame:
     """Roster with the bib as text and the registered route's name."""
-    names = route_names(routes)
+    names = route_names(routes, broadcast)
     return runners.join(names, F.col("route") == F.col("route_id"), "left").select(
         F.col("id").alias("runner_id"),
         bib_text("bibNumber").alias("bibNumber"),
@@ -62,9 +62,9 @@ def filter_route(df: DataFrame, column: str, route: str) -> DataFrame:
     return df.filter(F.col(column) == F.lit(r))
 
 
-def orphan_route_refs(stages: DataFrame, runners: DataFrame, routes: DataFrame) -> DataFrame:
+def orphan_route_refs(stages: DataFrame, runners: DataFrame, routes: DataFrame, broadcast: bool = False) -> DataFrame:
     """Stages and runners whose route is null or names no known route."""
-    known = route_names(routes).select("route_id")
+    known = route_names(routes, broadcast).select("route_id")
 
     def orphans(df: DataFrame, source: str) -> DataFrame:
         return (

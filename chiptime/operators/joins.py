@@ -22,6 +22,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def lookup_tables_fit(*tables: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when every table holds at most ``max_rows`` rows (one counting job).
+
+    Dimensions derived from such tables by filters and lookups are no larger,
+    so they can be broadcast without checking each of them again.
+    """
+    parts = [t.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")) for t in tables]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return counts.agg(F.max("n")).first()[0] <= max_rows
+
+
+def hint_broadcast(df: DataFrame, allowed: bool) -> DataFrame:
+    """Broadcast ``df`` when its size bound has been checked; otherwise let Spark choose.
+
+    Without a hint Spark still broadcasts sides its statistics or adaptive
+    execution show to be small, and shuffles the rest.
+    """
+    return F.broadcast(df) if allowed else df
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
     """Equi-join on differently named keys, keeping both key columns."""
     return left.join(right, left[left_key] == right[right_key], how)

@@ -20,7 +20,7 @@ from chiptime.functions.clock import (
     parse_scan_time,
 )
 from chiptime.functions.text import correction_note
-from chiptime.operators.joins import broadcast_if_small
+from chiptime.operators.joins import hint_broadcast
 from chiptime.settings import DEFAULT_EVENT, EventSettings, SheetSpec
 
 SCAN_COLUMNS = [
@@ -39,16 +39,17 @@ SCAN_COLUMNS = [
 SHEET_NOTE = "Excel Import"
 
 
-def _lookup_checkpoints(checkpoints: DataFrame) -> DataFrame:
-    """Checkpoint dimension with prefixed names, broadcast when small."""
-    return broadcast_if_small(
+def _lookup_checkpoints(checkpoints: DataFrame, broadcast: bool) -> DataFrame:
+    """Checkpoint dimension with prefixed names."""
+    return hint_broadcast(
         checkpoints.select(
             F.col("checkpoint_id").alias("cp_id"),
             F.col("checkpoint_route").alias("cp_route"),
             F.col("sequenceOrder").alias("cp_seq"),
             F.col("checkpoint_name").alias("cp_name"),
             F.col("place_key").alias("cp_place"),
-        )
+        ),
+        broadcast,
     )
 
 
@@ -67,13 +68,11 @@ def earliest_app_scans(checkins: DataFrame) -> DataFrame:
     App scans of one pair differ only in time, so when scans are deduplicated
     by priority the earliest is the only one that can win. Reducing first lets
     Spark combine rows map-side before any shuffle, so a scanner tag holding a
-    large share of all rows costs one row per task and checkpoint.
+    large share of all rows costs one row per task and checkpoint. ``min``
+    skips nulls, so a pair whose times are all unreadable keeps a null time.
     """
     t = app_scan_times(checkins).filter(F.col("runner_id").isNotNull())
-    best = F.min(F.struct(F.col("scannedAt").isNull().alias("missing"), F.col("scannedAt").alias("at")))
-    return t.groupBy("runner_id", "checkpoint_id").agg(best.alias("b")).select(
-        "runner_id", "checkpoint_id", F.col("b.at").alias("scannedAt")
-    )
+    return t.groupBy("runner_id", "checkpoint_id").agg(F.min("scannedAt").alias("scannedAt"))
 
 
 def enrich_app_scans(
@@ -81,14 +80,17 @@ def enrich_app_scans(
     runners: DataFrame,
     checkpoints: DataFrame,
     priority: int = DEFAULT_EVENT.app_priority,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Attach roster and course data to (runner_id, checkpoint_id, scannedAt) rows.
 
     Scans of runners not on the roster are dropped. The checkpoint id is kept
     as scanned even when unknown. A scan at a checkpoint of another route than
     the runner's registered one is moved to the checkpoint's route and flagged.
+    ``broadcast`` sends the checkpoint dimension to every task; the roster
+    is never broadcast since it grows with the event.
     """
-    cp = _lookup_checkpoints(checkpoints)
+    cp = _lookup_checkpoints(checkpoints, broadcast)
     r = runners.select("runner_id", "bibNumber", F.col("route").alias("registered_route"))
     joined = scans.join(r, "runner_id", "inner").join(cp, F.col("checkpoint_id") == F.col("cp_id"), "left")
     moved = F.coalesce(F.col("cp_route") != F.col("registered_route"), F.lit(False))
@@ -108,9 +110,11 @@ def enrich_app_scans(
     )
 
 
-def normalize_app_scans(checkins: DataFrame, runners: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def normalize_app_scans(
+    checkins: DataFrame, runners: DataFrame, checkpoints: DataFrame, broadcast: bool = False
+) -> DataFrame:
     """Every app scan of a known runner as a scan row (repeated scans kept)."""
-    return enrich_app_scans(app_scan_times(checkins), runners, checkpoints)
+    return enrich_app_scans(app_scan_times(checkins), runners, checkpoints, DEFAULT_EVENT.app_priority, broadcast)
 
 
 def _sheet_case(sheets: Sequence[SheetSpec], value) -> Column:
@@ -135,17 +139,18 @@ def sheet_routes(sheet_times: DataFrame, sheets: Sequence[SheetSpec]) -> DataFra
     )
 
 
-def tag_lookup(tag_places: DataFrame) -> DataFrame:
-    """(route, tag) -> place, one row per pair, broadcast when small."""
-    return broadcast_if_small(
+def tag_lookup(tag_places: DataFrame, broadcast: bool = False) -> DataFrame:
+    """(route, tag) -> place, one row per pair."""
+    return hint_broadcast(
         tag_places.select(F.col("route").alias("tp_route"), F.col("tag").alias("tp_tag"), F.col("place").alias("tp_place"))
-        .dropDuplicates(["tp_route", "tp_tag"])
+        .dropDuplicates(["tp_route", "tp_tag"]),
+        broadcast,
     )
 
 
-def with_sheet_places(rows: DataFrame, tag_places: DataFrame) -> DataFrame:
+def with_sheet_places(rows: DataFrame, tag_places: DataFrame, broadcast: bool = False) -> DataFrame:
     """Add ``place`` for the row's Tag under its sheet's route (exact match)."""
-    tp = tag_lookup(tag_places)
+    tp = tag_lookup(tag_places, broadcast)
     cond = (F.col("sheet_route") == F.col("tp_route")) & (F.col("Tag") == F.col("tp_tag"))
     return rows.join(tp, cond, "left").drop("tp_route", "tp_tag").withColumnRenamed("tp_place", "place")
 
@@ -166,6 +171,7 @@ def sheet_scan_candidates(
     sheets: Sequence[SheetSpec] | None = None,
     strict: bool = False,
     keep: Sequence[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """Readable sheet rows as (BIB, sheet_route, priority, place, scannedAt, *keep).
 
@@ -176,7 +182,7 @@ def sheet_scan_candidates(
     rows = with_sheet_clock(sheet_routes(sheet_times, specs), event).filter(F.col("clock_minutes").isNotNull())
     if strict:
         rows = rows.filter(clock_hour_is_integer("Time"))
-    rows = with_sheet_places(rows, tag_places).filter(F.col("place").isNotNull())
+    rows = with_sheet_places(rows, tag_places, broadcast).filter(F.col("place").isNotNull())
     return rows.select("BIB", "sheet_route", "priority", "place", "scannedAt", *keep)
 
 
@@ -195,6 +201,7 @@ def enrich_sheet_scans(
     checkpoints: DataFrame,
     match: str = "route",
     keep: Sequence[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """Resolve sheet candidates to runners (by bib text) and checkpoints (by place).
 
@@ -204,7 +211,7 @@ def enrich_sheet_scans(
     """
     if match not in ("route", "place"):
         raise ValueError("match must be 'route' or 'place'")
-    cp = _lookup_checkpoints(checkpoints)
+    cp = _lookup_checkpoints(checkpoints, broadcast)
     cond = F.col("place") == F.col("cp_place")
     if match == "route":
         cond = cond & (F.col("cp_route") == F.col("sheet_route"))
@@ -235,7 +242,8 @@ def normalize_sheet_scans(
     strict: bool = False,
     match: str = "route",
     keep: Sequence[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """Every readable sheet row as scan rows, one per matching runner and checkpoint."""
-    cands = sheet_scan_candidates(sheet_times, tag_places, event, sheets, strict, keep)
-    return enrich_sheet_scans(cands, runners, checkpoints, match, keep)
+    cands = sheet_scan_candidates(sheet_times, tag_places, event, sheets, strict, keep, broadcast)
+    return enrich_sheet_scans(cands, runners, checkpoints, match, keep, broadcast)

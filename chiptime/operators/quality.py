@@ -7,14 +7,12 @@ are combined map-side before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.functions.clock import clock_parts, ntz_micros, parse_scan_time
 from chiptime.operators.dimensions import checkpoint_dim
-from chiptime.operators.joins import broadcast_if_small
+from chiptime.operators.joins import hint_broadcast
 from chiptime.operators.normalize import sheet_routes, tag_lookup, with_sheet_clock, with_sheet_places
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
@@ -115,14 +113,15 @@ def unknown_bib_sheet_rows(sheet_times: DataFrame, roster: DataFrame, event: Eve
     )
 
 
-def mapped_tags(tag_places: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def mapped_tags(tag_places: DataFrame, checkpoints: DataFrame, broadcast: bool = False) -> DataFrame:
     """(route, tag) pairs whose place has a checkpoint on that route."""
     tp = tag_lookup(tag_places)
     cp = checkpoints.select(F.col("checkpoint_route").alias("r"), F.col("place_key").alias("p"))
-    return broadcast_if_small(
+    return hint_broadcast(
         tp.join(cp, (F.col("tp_route") == F.col("r")) & (F.col("tp_place") == F.col("p")), "left_semi").select(
             "tp_route", "tp_tag"
-        )
+        ),
+        broadcast,
     )
 
 
@@ -132,9 +131,10 @@ def unmapped_tag_sheet_rows(
     stages: DataFrame,
     routes: DataFrame,
     event: EventSettings = DEFAULT_EVENT,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Sheet rows whose tag names no checkpoint of the sheet's route."""
-    ok = mapped_tags(tag_places, checkpoint_dim(stages, routes))
+    ok = mapped_tags(tag_places, checkpoint_dim(stages, routes, broadcast), broadcast)
     rows = sheet_routes(sheet_times, event.sheets)
     cond = (F.col("sheet_route") == F.col("tp_route")) & (F.col("Tag") == F.col("tp_tag"))
     return rows.join(ok, cond, "left_anti").select(*SHEET_COLUMNS)
@@ -145,13 +145,15 @@ def unreadable_clock_sheet_rows(sheet_times: DataFrame) -> DataFrame:
     return sheet_times.filter(F.col("Time").isNotNull() & clock_parts("Time")[1].isNull())
 
 
-def sheet_tag_places(sheet_times: DataFrame, tag_places: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
+def sheet_tag_places(
+    sheet_times: DataFrame, tag_places: DataFrame, event: EventSettings = DEFAULT_EVENT, broadcast: bool = False
+) -> DataFrame:
     """Every sheet row with the place its tag stands for on the sheet's route."""
     route = None
     for s in event.sheets:
         route = (F.when if route is None else route.when)(F.col("sheet") == s.sheet, F.lit(s.route))
     rows = sheet_times.withColumn("sheet_route", route)
-    return with_sheet_places(rows, tag_places).select("workbook", "sheet", "rowNumber", "Tag", "place")
+    return with_sheet_places(rows, tag_places, broadcast).select("workbook", "sheet", "rowNumber", "Tag", "place")
 
 
 def sheet_clock_times(sheet_times: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
@@ -175,6 +177,3 @@ def scans_with_runner_names(checkins: DataFrame, runners: DataFrame) -> DataFram
     names = runners.select(F.col("id").alias("runner_key"), "name")
     return checkins.join(names, F.col("runner") == F.col("runner_key"), "left").drop("runner_key")
 
-
-def distinct_count_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()

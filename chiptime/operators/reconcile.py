@@ -39,23 +39,13 @@ def dedup_by_priority(
     """Keep one whole row per key: highest ``priority``, then earliest ``order``.
 
     Null ``order`` values lose to any value. Rows still tied must be equal, so
-    the result does not depend on row order or partitioning. This is a
-    grouped ``min`` over a struct rather than a ranking window, so Spark
-    reduces each key map-side before the shuffle and a very busy key does not
-    end up as one huge sorted partition.
+    the result does not depend on row order or partitioning. Spark plans the
+    ``row_number() = 1`` filter with a partial group limit before the shuffle,
+    so each task sends at most one row per key and a very busy key is reduced
+    map-side.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    best = F.min(
-        F.struct(
-            (-F.col(priority)).alias("_rank_priority"),
-            F.col(order).isNull().alias("_rank_missing"),
-            *[F.col(c) for c in rest],
-        )
-    )
-    return df.groupBy(*keys).agg(best.alias("_best")).select(
-        *[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in rest]
-    ).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(F.col(priority).desc(), F.col(order).asc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def correction_audit(deduped: DataFrame) -> DataFrame:

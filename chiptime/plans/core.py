@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiptime.operators.dimensions import checkpoint_dim, filter_route, runner_dim
+from chiptime.operators.joins import lookup_tables_fit
 from chiptime.operators.normalize import (
     earliest_app_scans,
     earliest_sheet_scans,
@@ -33,8 +34,11 @@ class RaceData:
     """Input tables of one event and the steps derived from them.
 
     Tables are ``routes``, ``stages``, ``tag_places``, ``runners``,
-    ``checkins`` and ``sheet_times``. Everything returned is a lazy DataFrame;
-    only the size checks of small lookup tables run jobs.
+    ``checkins`` and ``sheet_times``. Everything returned is a lazy DataFrame.
+    The only eager step is one small counting job that checks the lookup
+    tables (routes, stages, tag places) are small enough to broadcast; the
+    dimensions derived from them are then broadcast to every task, while the
+    roster and the scans, which grow with the event, are always shuffled.
     """
 
     def __init__(self, tables: dict[str, DataFrame], event: EventSettings = DEFAULT_EVENT):
@@ -60,13 +64,18 @@ class RaceData:
             return tables[name]
         raise AttributeError(name)
 
+    @cached_property
+    def small_lookups(self) -> bool:
+        """Whether routes, stages and tag places are all small enough to broadcast."""
+        return lookup_tables_fit(self.routes, self.stages, self.tag_places)
+
     @cached_property
     def checkpoints(self) -> DataFrame:
-        return checkpoint_dim(self.stages, self.routes)
+        return checkpoint_dim(self.stages, self.routes, self.small_lookups)
 
     @cached_property
     def roster(self) -> DataFrame:
-        return runner_dim(self.runners, self.routes)
+        return runner_dim(self.runners, self.routes, self.small_lookups)
 
     def sheet_specs(self, route: str = "ALL") -> tuple[SheetSpec, ...]:
         return self.event.sheets_for(route)
@@ -75,7 +84,7 @@ class RaceData:
 
     def app_scans(self) -> DataFrame:
         """Every app scan of a known runner (repeats kept)."""
-        return normalize_app_scans(self.checkins, self.roster, self.checkpoints)
+        return normalize_app_scans(self.checkins, self.roster, self.checkpoints, self.small_lookups)
 
     def sheet_scans(
         self,
@@ -87,7 +96,7 @@ class RaceData:
         """Every readable row of the route's sheets as scan rows."""
         return normalize_sheet_scans(
             self.sheet_times, self.tag_places, self.roster, self.checkpoints,
-            self.event, self.sheet_specs(route), strict, match, keep,
+            self.event, self.sheet_specs(route), strict, match, keep, self.small_lookups,
         )
 
     def all_scans(self, route: str = "ALL") -> DataFrame:
@@ -103,9 +112,12 @@ class RaceData:
         row of that source that can win; that keeps the shuffles small and
         lets hot keys combine map-side.
         """
-        app = enrich_app_scans(earliest_app_scans(self.checkins), self.roster, self.checkpoints, self.event.app_priority)
-        cands = sheet_scan_candidates(self.sheet_times, self.tag_places, self.event, self.sheet_specs(route), strict)
-        sheet = enrich_sheet_scans(earliest_sheet_scans(cands), self.roster, self.checkpoints, match)
+        b = self.small_lookups
+        app = enrich_app_scans(earliest_app_scans(self.checkins), self.roster, self.checkpoints, self.event.app_priority, b)
+        cands = sheet_scan_candidates(
+            self.sheet_times, self.tag_places, self.event, self.sheet_specs(route), strict, broadcast=b
+        )
+        sheet = enrich_sheet_scans(earliest_sheet_scans(cands), self.roster, self.checkpoints, match, broadcast=b)
         return dedup_by_priority(union_sources(app, sheet))
 
     def corrections(self, route: str = "ALL", match: str = "route") -> DataFrame:

@@ -228,7 +228,9 @@ def merge_scans_into_silver(
     changes nothing.
     """
     spark = new_checkins.sparkSession
-    fresh = enrich_app_scans(earliest_app_scans(new_checkins), data.roster, data.checkpoints, data.event.app_priority)
+    fresh = enrich_app_scans(
+        earliest_app_scans(new_checkins), data.roster, data.checkpoints, data.event.app_priority, data.small_lookups
+    )
     touched = fresh.select("runner_id").distinct()
     stored = read_bucketed(spark, path)
     previous = (

@@ -69,7 +69,7 @@ def silver_checkpoints_by_route(spark: SparkSession, root: str, route: str = "10
 def orphan_route_refs(spark: SparkSession, root: str) -> DataFrame:
     """Stages and runners whose route is null or unknown."""
     d = _data(spark, root)
-    return orphan_refs(d.stages, d.runners, d.routes)
+    return orphan_refs(d.stages, d.runners, d.routes, d.small_lookups)
 
 
 def parse_scan_times(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def strict_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
 def sheet_tag_places(spark: SparkSession, root: str) -> DataFrame:
     """Each sheet row's tag resolved to a place on the sheet's route."""
     d = _data(spark, root)
-    return quality.sheet_tag_places(d.sheet_times, d.tag_places)
+    return quality.sheet_tag_places(d.sheet_times, d.tag_places, broadcast=d.small_lookups)
 
 
 def sheet_clock_times(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +298,7 @@ def unknown_bib_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
 def unmapped_tag_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sheet rows whose tag names no checkpoint of the sheet's route."""
     d = _data(spark, root)
-    return quality.unmapped_tag_sheet_rows(d.sheet_times, d.tag_places, d.stages, d.routes)
+    return quality.unmapped_tag_sheet_rows(d.sheet_times, d.tag_places, d.stages, d.routes, broadcast=d.small_lookups)
 
 
 def unreadable_clock_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +340,7 @@ def last_seen_position(spark: SparkSession, root: str) -> DataFrame:
 def missing_checkpoints_per_runner(spark: SparkSession, root: str) -> DataFrame:
     """Checkpoints of a runner's route with no timed scan of theirs."""
     d = _data(spark, root)
-    return course.missing_checkpoints(d.reconciled("ALL"), d.roster, d.checkpoints)
+    return course.missing_checkpoints(d.reconciled("ALL"), d.roster, d.checkpoints, d.small_lookups)
 
 
 def checkpoint_passage_counts(spark: SparkSession, root: str) -> DataFrame:
