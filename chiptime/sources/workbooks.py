@@ -194,7 +194,14 @@ def scan_workbooks(
     sheets: Sequence[str] | None = ("10k", "25k"),
     columns: Sequence[str] = SHEET_COLUMNS,
 ) -> DataFrame:
-    """All rows of the named sheets of every .xlsx file under ``path``."""
+    """All rows of the named sheets of every .xlsx file under ``path``.
+
+    The decoder runs in Python workers, so the package is shipped to the
+    executors first (a no-op when it is already there).
+    """
+    from chiptime.deploy import ship_package
+
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     schema = sheet_rows_schema(columns)
     return files.select("path", "content").mapInPandas(_decoder(sheets, columns), schema=schema)
