@@ -14,6 +14,7 @@ from chiptime.functions.clock import (
     utc_to_local,
 )
 from chiptime.functions.people import age_group, age_in
+from chiptime.functions.scans import checkpoint_element, resolve_route, route_mismatch
 from chiptime.functions.text import bib_text, clean_town, correction_note, place_key
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "age_in",
     "anchor_clock",
     "bib_text",
+    "checkpoint_element",
     "clean_town",
     "clock_hour_is_integer",
     "clock_minutes_readable",
@@ -32,6 +34,8 @@ __all__ = [
     "ntz_micros",
     "parse_scan_time",
     "place_key",
+    "resolve_route",
+    "route_mismatch",
     "seconds_between",
     "utc_to_local",
 ]

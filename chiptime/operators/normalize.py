@@ -19,6 +19,7 @@ from chiptime.functions.clock import (
     local_to_utc,
     parse_scan_time,
 )
+from chiptime.functions.scans import resolve_route, route_mismatch
 from chiptime.functions.text import correction_note
 from chiptime.operators.joins import hint_broadcast
 from chiptime.settings import DEFAULT_EVENT, EventSettings, SheetSpec
@@ -93,7 +94,7 @@ def enrich_app_scans(
     cp = _lookup_checkpoints(checkpoints, broadcast)
     r = runners.select("runner_id", "bibNumber", F.col("route").alias("registered_route"))
     joined = scans.join(r, "runner_id", "inner").join(cp, F.col("checkpoint_id") == F.col("cp_id"), "left")
-    moved = F.coalesce(F.col("cp_route") != F.col("registered_route"), F.lit(False))
+    moved = route_mismatch(F.col("cp_route"), F.col("registered_route"))
     return joined.select(
         "runner_id",
         "bibNumber",
@@ -101,7 +102,7 @@ def enrich_app_scans(
         F.col("cp_seq").alias("sequenceOrder"),
         F.col("cp_place").alias("place_key"),
         "scannedAt",
-        F.coalesce(F.col("cp_route"), F.col("registered_route")).alias("corrected_route"),
+        resolve_route(F.col("cp_route"), F.col("registered_route")).alias("corrected_route"),
         moved.alias("was_corrected"),
         F.when(moved, correction_note(F.col("registered_route"), F.col("cp_route"), F.col("cp_name"))).alias(
             "correction_note"

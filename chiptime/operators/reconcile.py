@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chiptime.functions.scans import resolve_route
+
 SILVER_COLUMNS = [
     "runner_id",
     "bibNumber",
@@ -76,7 +78,7 @@ def complete_roster(deduped: DataFrame, runners: DataFrame, mark_roster_rows: bo
         "sequenceOrder",
         "place_key",
         "scannedAt",
-        F.coalesce(F.col("scan_route"), F.col("route")).alias("corrected_route"),
+        resolve_route(F.col("scan_route"), F.col("route")).alias("corrected_route"),
         "route",
         *([F.col("has_scan").isNull().alias("roster_only")] if mark_roster_rows else []),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.functions.clock import format_local_iso
+from chiptime.functions.scans import checkpoint_element
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
 TIMELINE_ELEMENT = "struct<checkpointId:string,checkpointAt:string>"
@@ -36,9 +37,7 @@ def gold_timeline(silver: DataFrame, event: EventSettings = DEFAULT_EVENT, by: t
     return grouped.select(
         *by,
         "bib",
-        F.transform(
-            "els", lambda e: F.struct(e["checkpointId"].alias("checkpointId"), e["checkpointAt"].alias("checkpointAt"))
-        ).alias("checkpoints"),
+        F.transform("els", lambda e: checkpoint_element(e["checkpointId"], e["checkpointAt"])).alias("checkpoints"),
     )
 
 

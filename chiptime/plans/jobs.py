@@ -166,6 +166,7 @@ def all_routes_to_gold(
     sources: Sequence[SourceSpec] | None = None,
     ingested_at: dt.datetime | None = None,
     event: EventSettings = DEFAULT_EVENT,
+    tag_places: DataFrame | None = None,
 ) -> DataFrame:
     """Raw inputs to gold for every route in one job.
 
@@ -174,9 +175,11 @@ def all_routes_to_gold(
     route (``gold_all/route=<name>``), each step reading the previous step's
     stored output. Every route named in the routes table is published,
     including routes without a station sheet. Reruns overwrite all three.
+    ``tag_places`` defaults to the ``tag_places`` Parquet table of the input.
     """
     bronze_ingest(spark, input_root, output_root, "ALL", sources, ingested_at, event)
-    tag_places = read_table(spark, input_root, "tag_places")
+    if tag_places is None:
+        tag_places = read_table(spark, input_root, "tag_places")
     data = RaceData(load_bronze(spark, output_root, "ALL", tag_places, event), event)
     silver_root = f"{output_root.rstrip('/')}/silver_all"
     silver = complete_roster(data.deduped("ALL"), data.roster)
