@@ -110,7 +110,11 @@ class RaceData:
 
         Each source is first reduced to its earliest scan per key, the only
         row of that source that can win; that keeps the shuffles small and
-        lets hot keys combine map-side.
+        lets hot keys combine map-side. The app side leaves its roster join
+        hash-partitioned by runner; the (small, reduced) sheet side is
+        repartitioned the same way, so the union keeps that partitioning and
+        neither the priority window nor the roster completion that follows
+        needs another shuffle of the scan rows.
         """
         b = self.small_lookups
         app = enrich_app_scans(earliest_app_scans(self.checkins), self.roster, self.checkpoints, self.event.app_priority, b)
@@ -118,7 +122,7 @@ class RaceData:
             self.sheet_times, self.tag_places, self.event, self.sheet_specs(route), strict, broadcast=b
         )
         sheet = enrich_sheet_scans(earliest_sheet_scans(cands), self.roster, self.checkpoints, match, broadcast=b)
-        return dedup_by_priority(union_sources(app, sheet))
+        return dedup_by_priority(union_sources(app, sheet.repartition("runner_id")))
 
     def corrections(self, route: str = "ALL", match: str = "route") -> DataFrame:
         """Correction audit of a run of ``route`` (its sheets only)."""
