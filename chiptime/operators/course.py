@@ -210,3 +210,24 @@ def zero_hour_sheet_scans(sheet_scans_with_source: DataFrame, deduped: DataFrame
         "runner_id", "checkpoint_id", "scannedAt", "workbook", "sheet", "rowNumber", "Time",
         F.coalesce(won, F.lit(False)).alias("won"),
     )
+
+
+def checkpoint_source_mix(deduped: DataFrame, sources: dict[int, str]) -> DataFrame:
+    """Kept scans per checkpoint and source, with each source's share of the checkpoint.
+
+    ``sources`` names each priority (for example app, 10k sheet, 25k sheet);
+    a checkpoint where most kept times come from a sheet is one whose app
+    scanning failed.
+    """
+    name = None
+    for prio, label in sources.items():
+        cond = F.col("source_priority") == prio
+        name = (F.when if name is None else name.when)(cond, F.lit(label))
+    counts = deduped.groupBy("corrected_route", "checkpoint_id", name.alias("source")).agg(
+        F.count(F.lit(1)).alias("scans")
+    )
+    total = F.sum("scans").over(Window.partitionBy("corrected_route", "checkpoint_id"))
+    return counts.select(
+        "corrected_route", "checkpoint_id", "source", "scans",
+        F.round(F.col("scans") / total, 4).alias("share"),
+    )

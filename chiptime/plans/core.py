@@ -52,6 +52,25 @@ class RaceData:
     def from_folder(cls, spark: SparkSession, root: str, event: EventSettings = DEFAULT_EVENT) -> "RaceData":
         return cls(read_tables(spark, root), event)
 
+    def with_cached_dimensions(self) -> "RaceData":
+        """The same event with the roster and checkpoints persisted for repeated use.
+
+        The roster is stored hash-partitioned by runner, so joins of many small
+        batches (a stream's micro-batches) shuffle only the batch side.
+        Call ``release`` when done.
+        """
+        other = RaceData(self.tables, self.event)
+        other.__dict__["small_lookups"] = self.small_lookups
+        other.__dict__["roster"] = self.roster.repartition("runner_id").persist()
+        other.__dict__["checkpoints"] = self.checkpoints.persist()
+        return other
+
+    def release(self) -> None:
+        """Drop persisted dimensions (no-op for ones that were never persisted)."""
+        for name in ("roster", "checkpoints"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def with_checkins(self, checkins: DataFrame) -> "RaceData":
         """The same event with another set of app scans."""
         tables = dict(self.tables)

@@ -349,3 +349,10 @@ SELECT lower(trim(city, ' ')) AS city, count(*) AS user_count, round(avg(2025 -
 FROM runners WHERE 2025 - birthYear > 0 AND 2025 - birthYear < 120
 GROUP BY lower(trim(city, ' '))
 """
+CHECKPOINT_SOURCE_MIX_SQL = with_core("""
+SELECT corrected_route, checkpoint_id,
+       CASE source_priority WHEN 0 THEN 'app' WHEN 1 THEN 'sheet 10k' WHEN 2 THEN 'sheet 25k' END AS source,
+       count(*) AS scans,
+       round(count(*) / sum(count(*)) OVER (PARTITION BY corrected_route, checkpoint_id), 4) AS share
+FROM deduped GROUP BY corrected_route, checkpoint_id, source_priority
+""")

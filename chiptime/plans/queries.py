@@ -389,6 +389,13 @@ def wrong_route_by_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     return course.wrong_route_by_checkpoint(d.deduped("ALL"), d.roster)
 
 
+def checkpoint_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Kept scans per route and checkpoint by source (app or which sheet), with shares."""
+    d = _data(spark, root)
+    names = {d.event.app_priority: "app", **{s.priority: f"sheet {s.sheet}" for s in d.event.sheets}}
+    return course.checkpoint_source_mix(d.deduped("ALL"), names)
+
+
 def zero_hour_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
     """Sheet scans read with hour 0, and whether they won deduplication."""
     d = _data(spark, root)
