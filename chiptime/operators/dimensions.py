@@ -9,10 +9,6 @@ from chiptime.functions.text import bib_text, place_key
 from chiptime.operators.joins import hint_broadcast
 from chiptime.settings import normalize_route_arg
 
-CHECKPOINT_COLUMNS = ["checkpoint_id", "checkpoint_route", "sequenceOrder", "checkpoint_name", "place_key"]
-RUNNER_COLUMNS = ["runner_id", "bibNumber", "route"]
-
-
 def checkpoint_stages(stages: DataFrame, kind: str = "checkpoint") -> DataFrame:
     """Stages whose type equals ``kind`` exactly ('Checkpoint' is not a checkpoint)."""
     return stages.filter(F.col("type") == F.lit(kind))

@@ -11,17 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large; in that case no hint is added and
-    the join shuffles instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_tables_fit(*tables: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when every table holds at most ``max_rows`` rows (one counting job).
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chiptime.functions.clock import clock_parts, ntz_micros, parse_scan_time
 from chiptime.operators.dimensions import checkpoint_dim
-from chiptime.operators.joins import hint_broadcast
+from chiptime.operators.joins import hint_broadcast, join_on_keys
 from chiptime.operators.normalize import sheet_routes, tag_lookup, with_sheet_clock, with_sheet_places
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
@@ -29,11 +29,6 @@ def junk_scan_times(checkins: DataFrame) -> DataFrame:
     return checkins.filter(parse_scan_time("scannedAt").isNull())
 
 
-def readable_scan_times(checkins: DataFrame) -> DataFrame:
-    """The complement of ``junk_scan_times``."""
-    return checkins.filter(parse_scan_time("scannedAt").isNotNull())
-
-
 def conflicting_scan_ids(checkins: DataFrame) -> DataFrame:
     """Scan ids seen with different contents: rows per id and distinct versions.
 
@@ -175,5 +170,5 @@ def landed_with_lineage(df: DataFrame, ingested_at, source_file: str) -> DataFra
 def scans_with_runner_names(checkins: DataFrame, runners: DataFrame) -> DataFrame:
     """Every scan with its runner's name (null for unknown runners)."""
     names = runners.select(F.col("id").alias("runner_key"), "name")
-    return checkins.join(names, F.col("runner") == F.col("runner_key"), "left").drop("runner_key")
+    return join_on_keys(checkins, names, "runner", "runner_key", "left").drop("runner_key")
 

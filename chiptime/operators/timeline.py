@@ -9,9 +9,6 @@ from chiptime.functions.clock import format_local_iso
 from chiptime.functions.scans import checkpoint_element
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
-TIMELINE_ELEMENT = "struct<checkpointId:string,checkpointAt:string>"
-
-
 def gold_timeline(silver: DataFrame, event: EventSettings = DEFAULT_EVENT, by: tuple[str, ...] = ()) -> DataFrame:
     """(bib, checkpoints) from silver scan rows; untimed rows and bibs are left out.
 

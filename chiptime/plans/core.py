@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chiptime.operators.dimensions import checkpoint_dim, filter_route, runner_dim
 from chiptime.operators.joins import lookup_tables_fit
@@ -173,8 +172,3 @@ def routes_of(route: str, event: EventSettings = DEFAULT_EVENT) -> tuple[str, ..
     """Routes published by a run: the route itself, or every sheet route for ALL."""
     r = normalize_route_arg(route, event)
     return event.routes if r == "ALL" else (r,)
-
-
-def tag_route(df: DataFrame, route: str) -> DataFrame:
-    """Prefix a ``route`` column holding a constant route name."""
-    return df.select(F.lit(route).alias("route"), *df.columns)

@@ -32,15 +32,11 @@ from chiptime.sources.layers import (
     scan_gold,
     scan_route_table,
     sink_json_lines,
-    sink_parquet,
     write_route_tables,
 )
 from chiptime.sources.tables import read_table
 from chiptime.sources.upsert import read_bucketed, upsert, write_bucketed
 
-SILVER_TABLES = ("runners", "checkpoints", "checkins")
-
-
 def standard_sources(fmt: str = "parquet", event: EventSettings = DEFAULT_EVENT, route: str = "ALL") -> list[SourceSpec]:
     """Sources of a run of ``route``: four app exports and the route's sheets.
 
