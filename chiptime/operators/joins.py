@@ -33,6 +33,53 @@ def hint_broadcast(df: DataFrame, allowed: bool) -> DataFrame:
     return F.broadcast(df) if allowed else df
 
 
+# A key holding more than this share of a table's rows is joined separately;
+# there can be at most 1 / HOT_KEY_SHARE such keys.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = 1) -> list:
+    """Values of ``key`` held by more than ``share`` of the non-null rows (and ``min_rows``).
+
+    One aggregation over the key column alone, combined map-side; the
+    result has at most ``1 / share`` values, so it is small enough to bring
+    to the driver and to broadcast.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(share * total, min_rows)
+    return [r[0] for r in counts.filter(F.col("_n") > F.lit(limit)).select(key).collect()]
+
+
+def join_splitting_hot_keys(
+    big: DataFrame,
+    dim: DataFrame,
+    big_key: str,
+    dim_key: str,
+    how: str = "inner",
+    share: float = HOT_KEY_SHARE,
+    min_rows: int = 1,
+) -> DataFrame:
+    """Equi-join a large table to a dimension, sending rows of hot keys apart.
+
+    Rows whose key holds more than ``share`` of the table would all meet in
+    one shuffle partition; instead they are joined to a broadcast of just
+    those keys' dimension rows, and the other rows take the ordinary shuffle
+    join. ``how`` is 'inner' or 'left' (rows of ``big`` are kept whole).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = hot_keys(big, big_key, share, min_rows)
+    cond = F.col(big_key) == F.col(dim_key)
+    if not hot:
+        return big.join(dim, cond, how)
+    is_hot = F.col(big_key).isin(hot)
+    hot_rows = big.filter(F.coalesce(is_hot, F.lit(False)))
+    cold_rows = big.filter(~F.coalesce(is_hot, F.lit(False)))
+    hot_dim = F.broadcast(dim.filter(F.col(dim_key).isin(hot)))
+    return hot_rows.join(hot_dim, cond, how).unionByName(cold_rows.join(dim, cond, how))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
     """Equi-join on differently named keys, keeping both key columns."""
     return left.join(right, left[left_key] == right[right_key], how)

@@ -21,7 +21,7 @@ from chiptime.functions.clock import (
 )
 from chiptime.functions.scans import resolve_route, route_mismatch
 from chiptime.functions.text import correction_note
-from chiptime.operators.joins import hint_broadcast
+from chiptime.operators.joins import hint_broadcast, join_splitting_hot_keys
 from chiptime.settings import DEFAULT_EVENT, EventSettings, SheetSpec
 
 SCAN_COLUMNS = [
@@ -82,6 +82,7 @@ def enrich_app_scans(
     checkpoints: DataFrame,
     priority: int = DEFAULT_EVENT.app_priority,
     broadcast: bool = False,
+    split_hot_runners: bool = False,
 ) -> DataFrame:
     """Attach roster and course data to (runner_id, checkpoint_id, scannedAt) rows.
 
@@ -89,11 +90,18 @@ def enrich_app_scans(
     as scanned even when unknown. A scan at a checkpoint of another route than
     the runner's registered one is moved to the checkpoint's route and flagged.
     ``broadcast`` sends the checkpoint dimension to every task; the roster
-    is never broadcast since it grows with the event.
+    is never broadcast whole since it grows with the event. With
+    ``split_hot_runners`` (for unreduced scans) the rows of a runner holding a
+    large share of all scans, such as a scanner test tag, are joined to a
+    broadcast of that runner's roster row instead of piling into one task.
     """
     cp = _lookup_checkpoints(checkpoints, broadcast)
-    r = runners.select("runner_id", "bibNumber", F.col("route").alias("registered_route"))
-    joined = scans.join(r, "runner_id", "inner").join(cp, F.col("checkpoint_id") == F.col("cp_id"), "left")
+    r = runners.select(F.col("runner_id").alias("r_id"), "bibNumber", F.col("route").alias("registered_route"))
+    if split_hot_runners:
+        with_runner = join_splitting_hot_keys(scans, r, "runner_id", "r_id", "inner")
+    else:
+        with_runner = scans.join(r, F.col("runner_id") == F.col("r_id"), "inner")
+    joined = with_runner.join(cp, F.col("checkpoint_id") == F.col("cp_id"), "left")
     moved = route_mismatch(F.col("cp_route"), F.col("registered_route"))
     return joined.select(
         "runner_id",
@@ -115,7 +123,9 @@ def normalize_app_scans(
     checkins: DataFrame, runners: DataFrame, checkpoints: DataFrame, broadcast: bool = False
 ) -> DataFrame:
     """Every app scan of a known runner as a scan row (repeated scans kept)."""
-    return enrich_app_scans(app_scan_times(checkins), runners, checkpoints, DEFAULT_EVENT.app_priority, broadcast)
+    return enrich_app_scans(
+        app_scan_times(checkins), runners, checkpoints, DEFAULT_EVENT.app_priority, broadcast, split_hot_runners=True
+    )
 
 
 def _sheet_case(sheets: Sequence[SheetSpec], value) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chiptime.functions.clock import clock_parts, ntz_micros, parse_scan_time
 from chiptime.operators.dimensions import checkpoint_dim
-from chiptime.operators.joins import hint_broadcast, join_on_keys
+from chiptime.operators.joins import hint_broadcast, join_splitting_hot_keys
 from chiptime.operators.normalize import sheet_routes, tag_lookup, with_sheet_clock, with_sheet_places
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
@@ -168,7 +168,11 @@ def landed_with_lineage(df: DataFrame, ingested_at, source_file: str) -> DataFra
 
 
 def scans_with_runner_names(checkins: DataFrame, runners: DataFrame) -> DataFrame:
-    """Every scan with its runner's name (null for unknown runners)."""
+    """Every scan with its runner's name (null for unknown runners).
+
+    Scans of a runner holding a large share of all scans are joined to a
+    broadcast of that runner's row, the rest by an ordinary shuffle join.
+    """
     names = runners.select(F.col("id").alias("runner_key"), "name")
-    return join_on_keys(checkins, names, "runner", "runner_key", "left").drop("runner_key")
+    return join_splitting_hot_keys(checkins, names, "runner", "runner_key", "left").drop("runner_key")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chiptime.operators import course, quality, roster
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
+from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
 from chiptime.operators.reconcile import SILVER_COLUMNS, number_in_order, preview
 from chiptime.operators.timeline import flatten_timeline, gold_timeline as timeline_of, timeline_json_lines
 from chiptime.plans import jobs
@@ -364,7 +365,9 @@ def approx_distinct_runners_per_checkpoint(spark: SparkSession, root: str) -> Da
 
 
 def _source_flags(d: RaceData) -> DataFrame:
-    return course.source_flags(d.roster, d.app_scans().select("runner_id"), d.sheet_scans("ALL").select("runner_id"))
+    # any app scan counts, so the scans reduced to one per runner and stage are enough
+    app_ids = earliest_app_scans(d.checkins).select("runner_id")
+    return course.source_flags(d.roster, app_ids, d.sheet_scans("ALL").select("runner_id"))
 
 
 def source_overlap_by_route(spark: SparkSession, root: str) -> DataFrame:
@@ -380,7 +383,9 @@ def runners_without_scans(spark: SparkSession, root: str) -> DataFrame:
 def sheet_vs_app_time_gap(spark: SparkSession, root: str) -> DataFrame:
     """Sheet time minus app time where both saw the same runner and checkpoint."""
     d = _data(spark, root)
-    return course.sheet_vs_app_gap(d.app_scans(), d.sheet_scans("ALL"))
+    # the earliest app time per pair is all the gap needs, so reduce before joining the roster
+    app = enrich_app_scans(earliest_app_scans(d.checkins), d.roster, d.checkpoints, d.event.app_priority, d.small_lookups)
+    return course.sheet_vs_app_gap(app, d.sheet_scans("ALL"))
 
 
 def wrong_route_by_checkpoint(spark: SparkSession, root: str) -> DataFrame:
