@@ -37,16 +37,21 @@ def _zip_packages(dirs: Sequence[str]) -> bytes:
     return buf.getvalue()
 
 
-def ship_package(spark: SparkSession, extra_packages: Sequence[str] = ()) -> str:
+def ship_package(spark: SparkSession, extra_packages: Sequence[str] = ()) -> str | None:
     """Add this package (and any extra package folders) to the executors' path.
 
-    The archive is named by its content hash, so shipping the same code
-    twice is a no-op. Returns the archive's path.
+    The archive is written to the shared folder and named by its content
+    hash, so shipping the same code twice is a no-op. When the shared folder
+    is not a local file system path (an object store, HDFS), nothing is
+    shipped: such clusters get the package with ``--py-files`` at submit
+    time. Returns the archive's path, or None when nothing was shipped.
     """
     pkg = os.path.dirname(os.path.abspath(__file__))
     payload = _zip_packages([pkg, *extra_packages])
     digest = hashlib.sha1(payload).hexdigest()[:12]
     root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return None
     local_root = root[len("file:"):] if root.startswith("file:") else root
     path = os.path.join(local_root, "chiptime-code", f"chiptime-{digest}.zip")
     if path in _SHIPPED:
