@@ -13,7 +13,7 @@ from chiptime.functions.clock import (
     seconds_between,
     utc_to_local,
 )
-from chiptime.functions.people import age_group, age_in
+from chiptime.functions.people import age_group, age_in, bucketize
 from chiptime.functions.scans import checkpoint_element, resolve_route, route_mismatch
 from chiptime.functions.text import bib_text, clean_town, correction_note, place_key
 
@@ -22,6 +22,7 @@ __all__ = [
     "age_in",
     "anchor_clock",
     "bib_text",
+    "bucketize",
     "checkpoint_element",
     "clean_town",
     "clock_hour_is_integer",

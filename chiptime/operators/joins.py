@@ -70,14 +70,14 @@ def join_splitting_hot_keys(
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = hot_keys(big, big_key, share, min_rows)
-    cond = F.col(big_key) == F.col(dim_key)
     if not hot:
-        return big.join(dim, cond, how)
+        return join_on_keys(big, dim, big_key, dim_key, how)
     is_hot = F.col(big_key).isin(hot)
     hot_rows = big.filter(F.coalesce(is_hot, F.lit(False)))
     cold_rows = big.filter(~F.coalesce(is_hot, F.lit(False)))
     hot_dim = F.broadcast(dim.filter(F.col(dim_key).isin(hot)))
-    return hot_rows.join(hot_dim, cond, how).unionByName(cold_rows.join(dim, cond, how))
+    hot_part = join_on_keys(hot_rows, hot_dim, big_key, dim_key, how)
+    return hot_part.unionByName(join_on_keys(cold_rows, dim, big_key, dim_key, how))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:

@@ -30,6 +30,7 @@ from chiptime.sources.layers import (
     count_rows,
     layer_path,
     scan_gold,
+    scan_layer,
     scan_route_table,
     sink_json_lines,
     write_route_tables,
@@ -51,6 +52,26 @@ def standard_sources(fmt: str = "parquet", event: EventSettings = DEFAULT_EVENT,
     return specs
 
 
+def ingest_sources(
+    spark: SparkSession,
+    input_root: str,
+    sources: Sequence[SourceSpec],
+    ingested_at: dt.datetime,
+) -> dict[str, DataFrame]:
+    """Read each source by its format into a named table, stamped with lineage.
+
+    JSON exports are read with their declared schema for the known fields
+    (extra fields are kept); sheet sources keep only their sheet's rows.
+    """
+    tables = {}
+    for spec in sources:
+        df = scan_source(spark, input_root, spec, DECLARED_SCHEMAS.get(spec.table))
+        if spec.sheet is not None and "sheet" in df.columns:
+            df = filter_sheet(df, spec.sheet)
+        tables[spec.table] = landed_with_lineage(df, ingested_at, spec.path)
+    return tables
+
+
 def bronze_ingest(
     spark: SparkSession,
     input_root: str,
@@ -70,12 +91,7 @@ def bronze_ingest(
     r = normalize_route_arg(route, event)
     specs = list(sources) if sources is not None else standard_sources("parquet", event, r)
     at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tables = {}
-    for spec in specs:
-        df = scan_source(spark, input_root, spec, DECLARED_SCHEMAS.get(spec.table))
-        if spec.sheet is not None and "sheet" in df.columns:
-            df = filter_sheet(df, spec.sheet)
-        tables[spec.table] = landed_with_lineage(df, at, spec.path)
+    tables = ingest_sources(spark, input_root, specs, at)
     paths = write_route_tables(tables, output_root, "bronze", r)
     return count_rows(spark, paths)
 
@@ -89,8 +105,8 @@ def load_bronze(
     rather than a landed input, so the caller supplies it.
     """
     r = normalize_route_arg(route, event)
-    t = {n: scan_route_table(spark, root, "bronze", r, n) for n in ("routes", "stages", "runners", "checkins")}
-    sheets = [scan_route_table(spark, root, "bronze", r, s.table) for s in event.sheets_for(r)]
+    t = scan_layer(spark, root, "bronze", r, ("routes", "stages", "runners", "checkins"))
+    sheets = list(scan_layer(spark, root, "bronze", r, [s.table for s in event.sheets_for(r)]).values())
     t["sheet_times"] = union_sources(*sheets)
     t["tag_places"] = tag_places
     return t

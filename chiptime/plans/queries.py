@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiptime.operators import course, quality, roster
+from chiptime.operators.counts import row_counts
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
 from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
 from chiptime.operators.reconcile import SILVER_COLUMNS, number_in_order, preview
@@ -207,7 +208,7 @@ def reload_silver_route(spark: SparkSession, root: str, route: str = "10KM") ->
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of silver tables, corrections and gold documents per route run."""
     data = _data(spark, root)
-    parts = []
+    per_route = []
     for r in (*DEFAULT_EVENT.routes, "ALL"):
         silver = data.silver(r)
         named = {
@@ -217,14 +218,9 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
             "corrections": data.corrections(r),
             "gold": timeline_of(silver["checkins"]),
         }
-        for name, df in named.items():
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(r).alias("route"), F.lit(name).alias("table_name"), "row_count"
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
+        per_route.append(row_counts(named).select(F.lit(r).alias("route"), "table_name", "row_count"))
+    out = per_route[0]
+    for p in per_route[1:]:
         out = out.unionByName(p)
     return out
 

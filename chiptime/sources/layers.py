@@ -59,17 +59,18 @@ def scan_all_routes(spark: SparkSession, root: str, layer: str, table: str) -> D
 
 
 def count_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table_name, row_count) of written Parquet tables, read back from storage."""
-    parts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, p in paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(table_name, row_count) of written Parquet tables, read back from storage.
+
+    Parquet counts come from file footers, so this reads no row data.
+    """
+    from chiptime.operators.counts import row_counts
+
+    return row_counts({name: spark.read.parquet(p) for name, p in paths.items()})
+
+
+def scan_layer(spark: SparkSession, root: str, layer: str, route: str, tables) -> dict[str, DataFrame]:
+    """Reload several tables of one route and layer, reading only that route's folders."""
+    return {t: scan_route_table(spark, root, layer, route, t) for t in tables}
 
 
 def sink_json_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
