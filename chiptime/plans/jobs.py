@@ -218,7 +218,7 @@ def scan_gold_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 # -- merging late scans into a stored silver table -----------------------------------
 
-MERGE_BUCKETS = 16
+MERGE_BUCKETS = 64
 
 
 def write_mergeable_silver(silver_marked: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:

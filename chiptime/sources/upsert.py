@@ -61,11 +61,15 @@ def upsert(
     if not table_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
-    stored = spark.read.parquet(path)
-    touched = incoming.select(BUCKET).distinct()
+    # computed once; its bucket ids (at most ``buckets`` of them) prune the stored table
+    incoming = incoming.checkpoint(eager=True)
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
     keys = incoming.select(*[F.col(c).alias(f"_k_{c}") for c in match_cols]).distinct()
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in match_cols])
-    kept = stored.join(touched, BUCKET, "left_semi").join(keys, cond, "left_anti")
+    kept = stored.join(keys, cond, "left_anti")
     fresh = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
     (
         fresh.write.mode("overwrite")
