@@ -231,3 +231,66 @@ def checkpoint_source_mix(deduped: DataFrame, sources: dict[int, str]) -> DataFr
         "corrected_route", "checkpoint_id", "source", "scans",
         F.round(F.col("scans") / total, 4).alias("share"),
     )
+
+
+def elapsed_race_time(
+    app_best: DataFrame,
+    stages: DataFrame,
+    roster: DataFrame,
+    broadcast: bool = False,
+    start_type: str = "start",
+    finish_type: str = "finish",
+) -> DataFrame:
+    """Start-to-finish time per runner from the app scans at start and finish stages.
+
+    ``app_best`` holds the earliest app scan per (runner, stage). A runner's
+    start is their earliest timed scan at a stage of type ``start_type``, their
+    finish the earliest at a stage of type ``finish_type`` (types compared
+    exactly). Runners with both appear; a finish before the start gives a
+    negative time, which points at a tagging error.
+    """
+    marks = hint_broadcast(
+        stages.filter(F.col("type").isin(start_type, finish_type)).select(
+            F.col("id").alias("stage_id"), F.col("type").alias("stage_type")
+        ),
+        broadcast,
+    )
+    timed = app_best.filter(F.col("scannedAt").isNotNull()).join(marks, F.col("checkpoint_id") == F.col("stage_id"))
+    per_runner = timed.groupBy("runner_id").agg(
+        F.min(F.when(F.col("stage_type") == start_type, F.col("scannedAt"))).alias("start_at"),
+        F.min(F.when(F.col("stage_type") == finish_type, F.col("scannedAt"))).alias("finish_at"),
+    ).filter(F.col("start_at").isNotNull() & F.col("finish_at").isNotNull())
+    return per_runner.join(roster, "runner_id").select(
+        "runner_id", "bibNumber", "route", "start_at", "finish_at",
+        seconds_between("start_at", "finish_at").alias("elapsed_seconds"),
+    )
+
+
+def station_clock_drift(app_best: DataFrame, sheet_scans: DataFrame, sheet_names: dict[int, str]) -> DataFrame:
+    """Per sheet and checkpoint: how far the station's written times sit from the app's.
+
+    For every runner and checkpoint timed by both the app and a sheet, the gap
+    is the sheet's earliest time minus the app's earliest time. Each (sheet,
+    checkpoint) gets the number of such runners, the mean gap and an
+    approximate median gap (rank error at most 0.01% of the count).
+    """
+    app = app_best.filter(F.col("scannedAt").isNotNull()).select(
+        "runner_id", "checkpoint_id", F.col("scannedAt").alias("app_at")
+    )
+    label = None
+    for prio, name in sheet_names.items():
+        cond = F.col("source_priority") == prio
+        label = (F.when if label is None else label.when)(cond, F.lit(name))
+    sheet = (
+        sheet_scans.filter(F.col("scannedAt").isNotNull())
+        .groupBy("runner_id", "checkpoint_id", label.alias("sheet"))
+        .agg(F.min("scannedAt").alias("sheet_at"))
+    )
+    gaps = sheet.join(app, ["runner_id", "checkpoint_id"]).select(
+        "sheet", "checkpoint_id", seconds_between("app_at", "sheet_at").alias("gap")
+    )
+    return gaps.groupBy("sheet", "checkpoint_id").agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.avg("gap").alias("mean_gap_seconds"),
+        F.percentile_approx("gap", 0.5, 10_000).cast("bigint").alias("median_gap_seconds"),
+    )

@@ -356,3 +356,23 @@ SELECT corrected_route, checkpoint_id,
        round(count(*) / sum(count(*)) OVER (PARTITION BY corrected_route, checkpoint_id), 4) AS share
 FROM deduped GROUP BY corrected_route, checkpoint_id, source_priority
 """)
+ELAPSED_RACE_TIME_SQL = with_core(f"""
+, marks AS (
+  SELECT a.runner_id,
+         min(a.scannedAt) FILTER (WHERE s.type = 'start') AS start_at,
+         min(a.scannedAt) FILTER (WHERE s.type = 'finish') AS finish_at
+  FROM app_scans a JOIN stages s ON s.id = a.checkpoint_id
+  WHERE a.scannedAt IS NOT NULL AND s.type IN ('start', 'finish')
+  GROUP BY a.runner_id)
+SELECT m.runner_id, d.bibNumber, d.route, start_at, finish_at, {trunc_seconds('start_at', 'finish_at')} AS elapsed_seconds
+FROM marks m JOIN runner_dim d ON d.runner_id = m.runner_id
+WHERE start_at IS NOT NULL AND finish_at IS NOT NULL
+""")
+STATION_CLOCK_DRIFT_COUNTS_SQL = with_core(f"""
+, a AS (SELECT runner_id, checkpoint_id, min(scannedAt) AS app_at FROM app_scans WHERE scannedAt IS NOT NULL GROUP BY ALL),
+  s AS (SELECT runner_id, checkpoint_id, CASE source_priority WHEN 1 THEN '10k' WHEN 2 THEN '25k' END AS sheet,
+               min(scannedAt) AS sheet_at FROM sheet_scans WHERE scannedAt IS NOT NULL GROUP BY ALL)
+SELECT sheet, s.checkpoint_id, count(*) AS runners, avg({trunc_seconds('app_at', 'sheet_at')}) AS mean_gap_seconds
+FROM s JOIN a ON a.runner_id = s.runner_id AND a.checkpoint_id = s.checkpoint_id
+GROUP BY sheet, s.checkpoint_id
+""")

@@ -380,8 +380,7 @@ def sheet_vs_app_time_gap(spark: SparkSession, root: str) -> DataFrame:
     """Sheet time minus app time where both saw the same runner and checkpoint."""
     d = _data(spark, root)
     # the earliest app time per pair is all the gap needs, so reduce before joining the roster
-    app = enrich_app_scans(earliest_app_scans(d.checkins), d.roster, d.checkpoints, d.event.app_priority, d.small_lookups)
-    return course.sheet_vs_app_gap(app, d.sheet_scans("ALL"))
+    return course.sheet_vs_app_gap(_app_best(d), d.sheet_scans("ALL"))
 
 
 def wrong_route_by_checkpoint(spark: SparkSession, root: str) -> DataFrame:
@@ -397,6 +396,24 @@ def checkpoint_source_mix(spark: SparkSession, root: str) -> DataFrame:
     return course.checkpoint_source_mix(d.deduped("ALL"), names)
 
 
+def _app_best(d: RaceData) -> DataFrame:
+    """Earliest app scan per (known runner, stage), with course data."""
+    return enrich_app_scans(earliest_app_scans(d.checkins), d.roster, d.checkpoints, d.event.app_priority, d.small_lookups)
+
+
+def elapsed_race_time(spark: SparkSession, root: str) -> DataFrame:
+    """Start-to-finish time of every runner scanned at a start and a finish stage."""
+    d = _data(spark, root)
+    return course.elapsed_race_time(_app_best(d), d.stages, d.roster, d.small_lookups)
+
+
+def station_clock_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet-minus-app time gaps per station sheet and checkpoint (count, mean, median)."""
+    d = _data(spark, root)
+    names = {s.priority: s.sheet for s in d.event.sheets}
+    return course.station_clock_drift(_app_best(d), d.sheet_scans("ALL"), names)
+
+
 def zero_hour_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
     """Sheet scans read with hour 0, and whether they won deduplication."""
     d = _data(spark, root)

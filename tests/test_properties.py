@@ -127,3 +127,29 @@ def test_split_times_sum_to_course_span(spark, sf_tiny):
     for r in splits:
         # each split is cut to whole seconds, so the sum is off by less than one second per split
         assert math.isclose(r.s, span[r.runner_id], abs_tol=r.k)
+
+
+def test_station_clock_drift_against_exact_gaps(spark, duck, sf_small):
+    from chiptime.plans import duckdb_sql as sql
+
+    got = {(r.sheet, r.checkpoint_id): r for r in q.station_clock_drift(spark, sf_small).collect()}
+    want = {(r[0], r[1]): r for r in duck.sql(sql.STATION_CLOCK_DRIFT_COUNTS_SQL).fetchall()}
+    assert set(got) == set(want)
+    for k, (sheet, cp, n, mean) in want.items():
+        assert got[k].runners == n
+        assert math.isclose(got[k].mean_gap_seconds, mean, rel_tol=1e-9, abs_tol=1e-6)
+    gaps = {}
+    rows = duck.sql(sql.with_core("""
+, a AS (SELECT runner_id, checkpoint_id, min(scannedAt) AS app_at FROM app_scans WHERE scannedAt IS NOT NULL GROUP BY ALL),
+  s AS (SELECT runner_id, checkpoint_id, CASE source_priority WHEN 1 THEN '10k' WHEN 2 THEN '25k' END AS sheet,
+               min(scannedAt) AS sheet_at FROM sheet_scans WHERE scannedAt IS NOT NULL GROUP BY ALL)
+SELECT sheet, s.checkpoint_id, CAST(trunc((epoch_us(sheet_at) - epoch_us(app_at)) / 1000000.0) AS BIGINT)
+FROM s JOIN a ON a.runner_id = s.runner_id AND a.checkpoint_id = s.checkpoint_id
+""")).fetchall()
+    for sheet, cp, gap in rows:
+        gaps.setdefault((sheet, cp), []).append(gap)
+    for k, values in gaps.items():
+        med = got[k].median_gap_seconds
+        below = sum(1 for v in values if v < med)
+        at_most = sum(1 for v in values if v <= med)
+        assert below <= 0.5 * len(values) + 1 and at_most >= 0.5 * len(values) - 1, k
