@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chiptime.functions.clock import ntz_micros, seconds_between
+from chiptime.functions.clock import clock_hour_is_integer, ntz_micros, seconds_between
 from chiptime.operators.joins import hint_broadcast
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error;
@@ -197,8 +197,6 @@ def wrong_route_by_checkpoint(deduped: DataFrame, roster: DataFrame, app_priorit
 
 def zero_hour_sheet_scans(sheet_scans_with_source: DataFrame, deduped: DataFrame) -> DataFrame:
     """Sheet scans whose hour was unreadable (read as 0), and whether each won dedup."""
-    from chiptime.functions.clock import clock_hour_is_integer
-
     zero = sheet_scans_with_source.filter(~clock_hour_is_integer("Time"))
     kept = deduped.select(
         F.col("runner_id").alias("k_runner"), F.col("checkpoint_id").alias("k_cp"),

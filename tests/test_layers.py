@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chiptime.operators.reconcile import SILVER_COLUMNS
@@ -42,8 +43,6 @@ def test_bronze_all_lands_both_sheets_and_leaves_other_routes(spark, sf_tiny, sc
 
 
 def test_unknown_route_is_an_error(spark, sf_tiny, scratch):
-    import pytest
-
     with pytest.raises(ValueError):
         jobs.bronze_ingest(spark, sf_tiny, scratch, "3KM")
 
