@@ -74,28 +74,29 @@ def last_seen_position(silver: DataFrame) -> DataFrame:
     )
 
 
-def missing_checkpoints(
-    silver: DataFrame, roster: DataFrame, checkpoints: DataFrame, broadcast: bool = False
-) -> DataFrame:
-    """For runners with timed scans, their route's checkpoints they have no timed scan at."""
-    timed = silver.filter(F.col("scannedAt").isNotNull())
-    active = timed.select("runner_id").distinct()
-    route_cps = hint_broadcast(
-        checkpoints.filter(F.col("checkpoint_route").isNotNull()).select(
-            F.col("checkpoint_route").alias("cp_route"), F.col("checkpoint_id").alias("cp_id"),
-            F.col("sequenceOrder").alias("cp_seq"),
-        ),
+def missing_checkpoints(silver: DataFrame, checkpoints: DataFrame, broadcast: bool = False) -> DataFrame:
+    """For runners with timed scans, their route's checkpoints they have no timed scan at.
+
+    Silver rows carry each runner's bib and registered route, so one pass
+    suffices: the set of checkpoints a runner was timed at (grouped on the
+    runner partitioning silver already has, at most one entry per checkpoint)
+    is compared with the route's checkpoint list, a small broadcast table
+    derived from the stages.
+    """
+    timed = silver.filter(F.col("scannedAt").isNotNull() & F.col("route").isNotNull())
+    seen = timed.groupBy("runner_id", "bibNumber", "route").agg(F.collect_set("checkpoint_id").alias("seen"))
+    per_route = hint_broadcast(
+        checkpoints.filter(F.col("checkpoint_route").isNotNull())
+        .groupBy(F.col("checkpoint_route").alias("cp_route"))
+        .agg(F.collect_list(F.struct(F.col("checkpoint_id").alias("id"), F.col("sequenceOrder").alias("seq"))).alias("cps")),
         broadcast,
     )
-    expected = (
-        roster.filter(F.col("route").isNotNull())
-        .join(active, "runner_id", "left_semi")
-        .join(route_cps, F.col("route") == F.col("cp_route"), "inner")
+    missing = seen.join(per_route, F.col("route") == F.col("cp_route")).select(
+        "runner_id", "bibNumber", F.explode(F.filter("cps", lambda c: ~F.array_contains("seen", c["id"]))).alias("cp")
+    )
+    return missing.select(
+        "runner_id", "bibNumber", F.col("cp.id").alias("checkpoint_id"), F.col("cp.seq").alias("sequenceOrder")
     )
-    seen = timed.select(F.col("runner_id").alias("s_runner"), F.col("checkpoint_id").alias("s_cp"))
-    return expected.join(
-        seen, (F.col("runner_id") == F.col("s_runner")) & (F.col("cp_id") == F.col("s_cp")), "left_anti"
-    ).select("runner_id", "bibNumber", F.col("cp_id").alias("checkpoint_id"), F.col("cp_seq").alias("sequenceOrder"))
 
 
 def checkpoint_passage_counts(silver: DataFrame) -> DataFrame:

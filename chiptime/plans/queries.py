@@ -336,7 +336,7 @@ def last_seen_position(spark: SparkSession, root: str) -> DataFrame:
 def missing_checkpoints_per_runner(spark: SparkSession, root: str) -> DataFrame:
     """Checkpoints of a runner's route with no timed scan of theirs."""
     d = _data(spark, root)
-    return course.missing_checkpoints(d.reconciled("ALL"), d.roster, d.checkpoints, d.small_lookups)
+    return course.missing_checkpoints(d.reconciled("ALL"), d.checkpoints, d.small_lookups)
 
 
 def checkpoint_passage_counts(spark: SparkSession, root: str) -> DataFrame:
