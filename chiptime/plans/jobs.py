@@ -22,6 +22,7 @@ from chiptime.operators.reconcile import (
     complete_roster,
     correction_audit,
     dedup_by_priority,
+    preview,
     union_sources,
 )
 from chiptime.operators.timeline import gold_timeline
@@ -120,7 +121,8 @@ def silver_layer(data: RaceData, output_root: str, route: str = "ALL", verbose:
 
     Writes runners, checkpoints, checkins and the correction audit under
     ``silver/<route>/``, replacing only that route's folders, prints the
-    runner, scan and correction counts, and returns the stored checkins. The
+    runner, scan and correction counts and up to twenty audit rows in full
+    (read back from the written audit), and returns the stored checkins. The
     deduplicated scans feed both the checkins and the audit, so they are
     persisted for the duration of the writes and released afterwards.
     """
@@ -143,6 +145,8 @@ def silver_layer(data: RaceData, output_root: str, route: str = "ALL", verbose:
             f"silver {r}: {counts['runners']} runners, {counts['checkins']} scans, "
             f"{counts['corrections']} corrections"
         )
+        if counts["corrections"]:
+            preview(spark.read.parquet(paths["corrections"])).show(truncate=False)
     return scan_route_table(spark, output_root, "silver", r, "checkins")
 
 
