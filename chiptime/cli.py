@@ -1,6 +1,7 @@
 """Command line: run one layer step for one route, or the whole flow.
 
-    spark-submit --py-files chiptime.zip -m chiptime.cli STEP ROUTE --input DIR --output DIR
+    spark-submit --py-files chiptime.zip chiptime/cli.py STEP ROUTE --input DIR --output DIR
+    python -m chiptime.cli STEP ROUTE --input DIR --output DIR
 
 STEP is ``bronze``, ``silver``, ``gold`` or ``all`` (raw inputs to gold for
 every route in one job); ROUTE is ``10KM``, ``25KM`` or ``ALL``. ``--input``
