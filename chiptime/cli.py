@@ -24,6 +24,7 @@ from chiptime.sources.tables import read_table
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Command-line arguments of a step."""
     p = argparse.ArgumentParser(prog="chiptime", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("step", choices=["bronze", "silver", "gold", "all"])
     p.add_argument("route", nargs="?", default="ALL")
@@ -42,6 +43,7 @@ def tag_places_of(spark: SparkSession, args: argparse.Namespace):
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the chosen step for the chosen route."""
     route = normalize_route_arg(args.route)
     sources = jobs.standard_sources(args.format, route=route)
     if args.step == "bronze":
@@ -58,6 +60,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run a step; return 0 on success and 1 on any failure."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"chiptime-{args.step}").getOrCreate()
     try:

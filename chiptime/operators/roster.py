@@ -10,6 +10,7 @@ from chiptime.functions.text import clean_town
 
 
 def with_age(runners: DataFrame, year: int = EVENT_YEAR) -> DataFrame:
+    """Runners with ``age`` in the event year added."""
     return runners.withColumn("age", age_in("birthYear", year))
 
 

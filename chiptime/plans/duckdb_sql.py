@@ -23,10 +23,12 @@ def parsed_scan_time(col: str) -> str:
 
 
 def integer_or_null(expr: str) -> str:
+    """SQL reading text as an integer the way the Spark side does, else null."""
     return f"CASE WHEN regexp_full_match({expr}, '{INTEGER_REGEX}') THEN try_cast({expr} AS BIGINT) END"
 
 
 def place_key(col: str) -> str:
+    """SQL for the place a stage name refers to."""
     return f"trim(regexp_extract({col}, '[^:]*$'), ' ')"
 
 
@@ -167,18 +169,22 @@ GOLD_TIMELINE_SQL = gold_timeline_sql("ALL")
 
 
 def sheet_route_case(col: str = "sheet", event: EventSettings = DEFAULT_EVENT) -> str:
+    """SQL naming the route of a sheet."""
     return "CASE " + " ".join(f"WHEN {col} = '{s.sheet}' THEN '{s.route}'" for s in event.sheets) + " END"
 
 
 def clock_minutes(time_col: str) -> str:
+    """SQL for the minutes of a dotted clock, null when unreadable."""
     return integer_or_null(f"rpad(coalesce(string_split({time_col}, '.')[2], '00'), 2, '0')")
 
 
 def clock_hours(time_col: str) -> str:
+    """SQL for the hours of a dotted clock, 0 when unreadable."""
     return f"coalesce({integer_or_null(f'string_split({time_col}, chr(46))[1]')}, 0)"
 
 
 def trunc_seconds(start: str, end: str) -> str:
+    """SQL for whole seconds between two timestamps, toward zero."""
     return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 1000000.0) AS BIGINT)"
 
 

@@ -27,6 +27,7 @@ GOLD_SCHEMA = StructType(
 
 
 def layer_path(root: str, layer: str, route: str, table: str | None = None) -> str:
+    """Folder of a route (and optionally one table) in a layer."""
     p = f"{root.rstrip('/')}/{layer}/{route_folder(route)}"
     return f"{p}/{table}" if table else p
 

@@ -21,10 +21,12 @@ BUCKET = "bucket"
 
 
 def bucket_of(cols: Sequence[str], buckets: int):
+    """Hash bucket of the given columns, 0 to ``buckets - 1``."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True

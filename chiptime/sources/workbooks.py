@@ -30,6 +30,7 @@ BATCH_ROWS = 10_000
 
 
 def sheet_rows_schema(columns: Sequence[str] = SHEET_COLUMNS) -> StructType:
+    """Schema of the sheet rows read from workbooks."""
     return StructType(
         [
             StructField("workbook", StringType()),
