@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: dimensions, normalization, dedup, timelines and reports."""

@@ -1,0 +1 @@
+"""Composite jobs and named queries over a folder of event tables."""

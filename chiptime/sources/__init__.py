@@ -1,0 +1 @@
+"""Readers and writers: tables, JSON, CSV, workbooks, layers and bucketed upserts."""
