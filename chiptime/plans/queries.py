@@ -154,23 +154,24 @@ def gold_timeline_flat(spark: SparkSession, root: str) -> DataFrame:
     return flatten_timeline(_data(spark, root).gold("ALL"))
 
 
-def _layers_root(spark: SparkSession, root: str) -> str:
-    return output_root(spark, root, "layers")
+def _layers_root(spark: SparkSession, root: str, job: str) -> str:
+    """Layer root of one job over ``root``; each job keeps its own, so jobs never overwrite each other."""
+    return output_root(spark, root, job)
 
 
 def bronze_ingest(spark: SparkSession, root: str, route: str = "ALL") -> DataFrame:
     """Land a run's inputs as bronze Parquet with lineage; rows per landed table."""
-    return jobs.bronze_ingest(spark, root, _layers_root(spark, root), route)
+    return jobs.bronze_ingest(spark, root, _layers_root(spark, root, "bronze_ingest"), route)
 
 
 def silver_layer(spark: SparkSession, root: str, route: str = "ALL") -> DataFrame:
     """Write a run's silver tables and return its stored scans."""
-    return jobs.silver_layer(_data(spark, root), _layers_root(spark, root), route)
+    return jobs.silver_layer(_data(spark, root), _layers_root(spark, root, "silver_layer"), route)
 
 
 def gold_publish(spark: SparkSession, root: str, route: str = "ALL") -> DataFrame:
     """Build silver for each route of the run, publish gold JSON Lines per route."""
-    data, out = _data(spark, root), _layers_root(spark, root)
+    data, out = _data(spark, root), _layers_root(spark, root, "gold_publish")
     for r in routes_of(route):
         jobs.silver_layer(data, out, r)
     return jobs.gold_publish(spark, out, route)
@@ -178,7 +179,7 @@ def gold_publish(spark: SparkSession, root: str, route: str = "ALL") -> DataFram
 
 def gold_json_lines(spark: SparkSession, root: str, route: str = "ALL") -> DataFrame:
     """The published JSON Lines text per route and bib, written under gold/<route>."""
-    data, out = _data(spark, root), _layers_root(spark, root)
+    data, out = _data(spark, root), _layers_root(spark, root, "gold_json_lines")
     parts = None
     for r in routes_of(route):
         silver = jobs.silver_layer(data, out, r, verbose=False)
