@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chiptime.llm.storage import saved
 from chiptime.llm.words import SPACED, find_words, grams, mix
+from chiptime.operators.joins import hint_broadcast, lookup_tables_fit
 
 MIN_WORDS = 50
 # Share of a group's documents the estimate rests on.
@@ -124,11 +125,12 @@ def _estimate(rows: DataFrame) -> DataFrame:
     k = len(FEATURES)
     medians = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(f, 0.5) for f in FEATURES]).alias("centre"))
     flat = F.array(*[F.lit(float(i == j)) for i in range(k) for j in range(k)])
-    model = medians.withColumn("inverse", flat)
+    model = saved(medians.withColumn("inverse", flat), "centres")
+    small = lookup_tables_fit(model)  # then no large group has to meet in one task
     for _ in range(STEPS):
-        placed = rows.join(model, "grp").select("grp", *FEATURES, _distance().alias("d"))
+        placed = rows.join(hint_broadcast(model, small), "grp").select("grp", *FEATURES, _distance().alias("d"))
         reach = placed.groupBy("grp").agg(F.percentile_approx("d", CORE).alias("reach"))
-        core = placed.join(reach, "grp").filter("d <= reach")
+        core = placed.join(hint_broadcast(reach, small), "grp").filter("d <= reach")
         sums = core.groupBy("grp").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(f) for f in FEATURES]).alias("sums"),
@@ -136,7 +138,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
         )
         model = saved(sums.mapInArrow(_invert, "grp string, centre array<double>, inverse array<double>"), "centres")
     # the core alone is narrower than the whole: stretch it to the median expected
-    middle = rows.join(model, "grp").groupBy("grp").agg(F.percentile_approx(_distance(), 0.5).alias("middle"))
+    middle = rows.join(hint_broadcast(model, small), "grp").groupBy("grp").agg(F.percentile_approx(_distance(), 0.5).alias("middle"))
     return model.join(middle.select("grp", F.greatest(F.col("middle") / MEDIAN_DISTANCE, F.lit(1e-9)).alias("scale")), "grp")
 
 
