@@ -148,7 +148,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    # the ids grow with the corpus, so they are shuffled like the texts and never broadcast
+    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
