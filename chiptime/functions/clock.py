@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The app's scan time format: yyyy-MM-ddTHH:mm:ss.SSS with a literal Z.
-SCAN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+SCAN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
-# Clock hours beyond a century are treated as unreadable instead of overflowing.
-MAX_CLOCK_HOURS = 24 * 366 * 100
+# The hours a ``timestamp_ntz`` can lie from any event day (its microseconds fill a long).
+MAX_CLOCK_HOURS = 2_561_000_000
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -71,11 +71,10 @@ def anchor_clock(day: str, hours: Column, minutes: Column) -> Column:
     """Wall-clock time ``day`` 00:00 plus hours and minutes, rolling forward.
 
     '25.10' becomes 01:10 of the next day and '7.75' becomes 08:15. Hours
-    beyond a century give null rather than an overflow error.
+    that no ``timestamp_ntz`` can hold give null.
     """
-    total = hours * F.lit(60) + minutes
-    in_range = F.abs(hours) <= F.lit(MAX_CLOCK_HOURS)
-    return F.when(in_range, F.timestamp_add("MINUTE", total, day_start(day)))
+    held = F.when(hours.between(-MAX_CLOCK_HOURS, MAX_CLOCK_HOURS), hours)
+    return F.timestamp_add("MINUTE", held * F.lit(60) + minutes, day_start(day))
 
 
 def local_to_utc(local: Column, zone: str) -> Column:

@@ -127,11 +127,14 @@ def passage_time_quantiles(silver: DataFrame, origin: str, accuracy: int = 10_00
 
 
 def approx_distinct_runners(checkins: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct runners per stage from mergeable HLL sketches."""
+    """Estimated distinct runners per stage from mergeable HLL sketches.
+
+    The letter before each value is there because sketches skip empty text.
+    """
     return (
         checkins.filter(F.col("checkpoint").isNotNull() & F.col("runner").isNotNull())
         .groupBy("checkpoint")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("runner", lg_k)).alias("approx_runners"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("r"), "runner"), lg_k)).alias("approx_runners"))
     )
 
 

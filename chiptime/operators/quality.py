@@ -7,6 +7,8 @@ are combined map-side before anything is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +163,9 @@ def sheet_clock_times(sheet_times: DataFrame, event: EventSettings = DEFAULT_EVE
 
 
 def landed_with_lineage(df: DataFrame, ingested_at, source_file: str) -> DataFrame:
-    """Every row unchanged plus the run's ingest time and the source path."""
+    """Every row unchanged plus the run's ingest time (UTC if it names no zone) and the source path."""
+    if ingested_at.tzinfo is None:
+        ingested_at = ingested_at.replace(tzinfo=dt.timezone.utc)
     return df.withColumns(
         {"ingested_at": F.lit(ingested_at).cast("timestamp"), "source_file": F.lit(source_file)}
     )

@@ -40,7 +40,7 @@ from chiptime.sources.layers import (
     write_route_tables,
 )
 from chiptime.sources.tables import read_table
-from chiptime.sources.upsert import read_bucketed, upsert, write_bucketed
+from chiptime.sources.upsert import read_stored, replace_table, upsert
 
 def standard_sources(fmt: str = "parquet", event: EventSettings = DEFAULT_EVENT, route: str = "ALL") -> list[SourceSpec]:
     """Sources of a run of ``route``: four app exports and the route's sheets.
@@ -94,7 +94,7 @@ def bronze_ingest(
     """
     r = normalize_route_arg(route, event)
     specs = list(sources) if sources is not None else standard_sources("parquet", event, r)
-    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = ingested_at or dt.datetime.now(dt.timezone.utc)
     tables = ingest_sources(spark, input_root, specs, at)
     paths = write_route_tables(tables, output_root, "bronze", r)
     return count_rows(spark, paths)
@@ -220,19 +220,16 @@ def scan_gold_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 # -- merging late scans into a stored silver table -----------------------------------
 
-MERGE_BUCKETS = 64
 
-
-def write_mergeable_silver(silver_marked: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Store silver scans (with ``roster_only``) bucketed by runner for later merges."""
-    write_bucketed(silver_marked, path, ["runner_id"], buckets)
+def write_mergeable_silver(silver_marked: DataFrame, path: str) -> None:
+    """Store silver scans (with ``roster_only``) for later merges by runner."""
+    replace_table(silver_marked, path, ["runner_id"])
 
 
 def merge_scans_into_silver(
     data: RaceData,
     path: str,
     new_checkins: DataFrame,
-    buckets: int = MERGE_BUCKETS,
     route: str = "ALL",
 ) -> None:
     """Merge newly received app scans into a stored silver table in place.
@@ -241,17 +238,15 @@ def merge_scans_into_silver(
     stored scan rows, its new app scans (earliest per checkpoint) and its
     sheet scans, deduplicated by priority as in a full run; its null-padded
     roster row goes away once it has a scan. Their rows replace the stored
-    ones in the runners' buckets only, so merging the same batch twice
-    changes nothing.
+    ones, so merging the same batch twice changes nothing.
     """
     spark = new_checkins.sparkSession
     fresh = enrich_app_scans(
         earliest_app_scans(new_checkins), data.roster, data.checkpoints, data.event.app_priority, data.small_lookups
     )
     touched = fresh.select("runner_id").distinct()
-    stored = read_bucketed(spark, path)
     previous = (
-        stored.join(touched, "runner_id", "left_semi")
+        read_stored(spark, path, touched)
         .filter(~F.col("roster_only"))
         .select(
             "runner_id", "bibNumber", "checkpoint_id", "sequenceOrder", "place_key", "scannedAt", "corrected_route",
@@ -263,9 +258,9 @@ def merge_scans_into_silver(
     best = dedup_by_priority(union_sources(fresh, previous, sheets))
     runners = data.roster.join(touched, "runner_id", "left_semi")
     rows = complete_roster(best, runners, mark_roster_rows=True)
-    upsert(spark, path, rows, ["runner_id"], ["runner_id"], buckets)
+    upsert(spark, path, rows, ["runner_id"])
 
 
 def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver scans in the silver column layout."""
-    return read_bucketed(spark, path).select(*SILVER_COLUMNS)
+    return read_stored(spark, path).select(*SILVER_COLUMNS)

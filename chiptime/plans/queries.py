@@ -307,7 +307,7 @@ def landed_with_lineage(
     spark: SparkSession, root: str, ingested_at: dt.datetime | None = None, source_file: str = "checkins.json"
 ) -> DataFrame:
     """App scans stamped with the run's ingest time and source path."""
-    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    at = ingested_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return quality.landed_with_lineage(read_table(spark, root, "checkins"), at, source_file)
 
 

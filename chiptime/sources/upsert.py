@@ -1,81 +1,106 @@
-"""Upserts into a Parquet table partitioned by hash buckets of a key.
-
-Rows live in ``bucket=<b>`` folders, ``b`` being a hash of the bucket key.
-An upsert replaces every stored row whose match key equals an incoming
-row's, rewriting only the buckets the incoming rows fall in. The new content
-of those buckets is checkpointed to the shared folder before the stored files
-are replaced, so the write never reads what it overwrites, and a retried or
-repeated upsert of the same rows gives the same table.
+"""Parquet tables that take upserts and survive a stop at any moment.
+
+A table's folder holds parts (``data/<part>``) and versions (``versions/version=<n>``).
+A part is a batch of rows, written once and never changed. A version is a single row
+naming its parts, oldest first, and the columns whose values say which rows replace
+each other. Spark moves that one file into place when its write succeeds, and only then
+do readers see the new part; what an interrupted write leaves behind belongs to no
+version. For every key, the rows of the newest part that has it count.
+
+An upsert therefore writes its own rows and nothing else. From time to time the later
+parts are merged into one, and with the first once they have grown to half its rows.
+A table has one writer at a time; upserting the same rows again changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "bucket"
+# Parts a table may have before they are merged.
+MERGE_PARTS = 8
 
+_VERSION = "parts array<string>, match_cols array<string>, version long"
+# Parts this process wrote; only these are deleted once no version needs them.
+_OWN_PARTS: set[str] = set()
 
-def bucket_of(cols: Sequence[str], buckets: int):
-    """Hash bucket of the given columns, 0 to ``buckets - 1``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
+def _latest(spark: SparkSession, path: str) -> Row | None:
     try:
-        spark.read.parquet(path).schema
-        return True
+        versions = spark.read.schema(_VERSION).parquet(f"{path}/versions")
     except AnalysisException:
-        return False
+        return None
+    return versions.orderBy(F.desc("version")).first()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a version of the table has been published at ``path``."""
+    return _latest(spark, path) is not None
+
 
+def _write_part(df: DataFrame, path: str) -> str:
+    part = f"{path}/data/{uuid4().hex}"
+    df.write.parquet(part)
+    _OWN_PARTS.add(part)
+    return part
 
-def write_bucketed(df: DataFrame, path: str, bucket_cols: Sequence[str], buckets: int) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    df.withColumn(BUCKET, bucket_of(bucket_cols, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
+def _publish(spark: SparkSession, path: str, version: int, parts: Sequence[str], match_cols: Sequence[str]) -> None:
+    row = spark.createDataFrame([(list(parts), list(match_cols))], "parts array<string>, match_cols array<string>")
+    row.coalesce(1).write.mode("append").parquet(f"{path}/versions/version={version}")
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
 
+def _newest(spark: SparkSession, parts: Sequence[str], match_cols: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    read = [spark.read.parquet(p).withColumn("_part", F.lit(i)) for i, p in enumerate(parts)]
+    rows = reduce(DataFrame.unionByName, read)
+    if among is not None:
+        rows = rows.join(among, among.columns, "left_semi")
+    if len(parts) == 1:
+        return rows.drop("_part")
+    last = F.max("_part").over(Window.partitionBy(*match_cols))
+    return rows.withColumn("_last", last).filter("_part = _last").drop("_part", "_last")
 
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    match_cols: Sequence[str],
-    bucket_cols: Sequence[str],
-    buckets: int,
-) -> None:
-    """Replace stored rows matching ``updates`` on ``match_cols`` (nulls match nulls).
 
-    ``bucket_cols`` must be a subset of ``match_cols`` so matching rows share
-    a bucket. A table that does not exist yet is created from ``updates``.
+def replace_table(df: DataFrame, path: str, match_cols: Sequence[str]) -> None:
+    """Make ``df`` the whole content of the table at ``path``."""
+    spark = df.sparkSession
+    latest = _latest(spark, path)
+    _publish(spark, path, latest["version"] + 1 if latest else 0, [_write_part(df, path)], match_cols)
+
+
+def read_stored(spark: SparkSession, path: str, among: DataFrame | None = None) -> DataFrame:
+    """The table's rows; with ``among``, only those whose keys (columns of ``match_cols``) it lists."""
+    latest = _latest(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return _newest(spark, latest["parts"], latest["match_cols"], among)
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, match_cols: Sequence[str]) -> None:
+    """Replace stored rows that equal a row of ``updates`` in ``match_cols`` (nulls match nulls).
+
+    A table that does not exist yet is created from ``updates``.
     """
-    if not set(bucket_cols) <= set(match_cols):
-        raise ValueError("bucket columns must be part of the match columns")
-    incoming = updates.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
-    if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    # computed once; its bucket ids (at most ``buckets`` of them) prune the stored table
-    incoming = incoming.checkpoint(eager=True)
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
+    latest = _latest(spark, path)
+    if latest is None:
+        replace_table(updates, path, match_cols)
         return
-    stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-    keys = incoming.select(*[F.col(c).alias(f"_k_{c}") for c in match_cols]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in match_cols])
-    kept = stored.join(keys, cond, "left_anti")
-    fresh = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    if list(match_cols) != latest["match_cols"]:
+        raise ValueError(f"the table at {path} matches rows on {latest['match_cols']}")
+    parts, version = [*latest["parts"], _write_part(updates, path)], latest["version"] + 1
+    _publish(spark, path, version, parts, match_cols)
+    if len(parts) > MERGE_PARTS:
+        later = _write_part(_newest(spark, parts[1:], match_cols), path)
+        merged = [parts[0], later]
+        if 2 * spark.read.parquet(later).count() >= spark.read.parquet(parts[0]).count():
+            merged = [_write_part(_newest(spark, merged, match_cols), path)]
+        _publish(spark, path, version + 1, merged, match_cols)
+        for part in _OWN_PARTS.intersection([*parts, later]).difference(merged):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(part)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _OWN_PARTS.discard(part)

@@ -10,9 +10,11 @@ split, so parallelism comes from the number of files.
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -44,15 +46,17 @@ def sheet_rows_schema(columns: Sequence[str] = SHEET_COLUMNS) -> StructType:
 def number_text(raw: str) -> str:
     """A numeric cell as the shortest decimal text that reads back the same.
 
-    '12345.0' -> '12345', '7.30' -> '7.3', '7.0499999999999998' -> '7.05'.
+    '12345.0' -> '12345', '7.30' -> '7.3', '7.0499999999999998' -> '7.05',
+    '1E-5' -> '0.00001'.
     """
     try:
         f = float(raw)
     except ValueError:
         return raw
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
-    return repr(f)
+    if not math.isfinite(f):
+        return raw
+    text = format(Decimal(repr(f)), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
 
 
 def _column_letters(ref: str) -> str:

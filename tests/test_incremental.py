@@ -27,13 +27,13 @@ def test_merge_late_batch_equals_full_run_and_is_idempotent(spark, sf_tiny, scra
     early = F.unix_micros("receivedAt") < F.lit(CUTOFF_US)
     before = data.with_checkins(data.checkins.filter(early))
     path = f"{scratch}/silver"
-    jobs.write_mergeable_silver(complete_roster(before.deduped(), before.roster, mark_roster_rows=True), path, 4)
+    jobs.write_mergeable_silver(complete_roster(before.deduped(), before.roster, mark_roster_rows=True), path)
     batch = data.checkins.filter(~early)
     assert batch.count() > 0
     want = spark_rows(data.reconciled("ALL"))
-    jobs.merge_scans_into_silver(data, path, batch, 4)
+    jobs.merge_scans_into_silver(data, path, batch)
     assert_same_bag(spark_rows(jobs.read_merged_silver(spark, path)), want, "after one merge")
-    jobs.merge_scans_into_silver(data, path, batch, 4)
+    jobs.merge_scans_into_silver(data, path, batch)
     assert_same_bag(spark_rows(jobs.read_merged_silver(spark, path)), want, "after merging again")
 
 
@@ -83,7 +83,7 @@ def test_stream_landing_is_exactly_once(spark, sf_tiny, scratch):
 def test_stream_silver_and_gold_match_batch(spark, sf_tiny, scratch):
     data = RaceData.from_folder(spark, sf_tiny)
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.gold_timeline_stream(
-        data, src, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/ckpt", buckets=4, max_files_per_trigger=1))
+        data, src, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/ckpt", max_files_per_trigger=1))
     assert_same_bag(spark_rows(live.read_stream_silver(spark, f"{scratch}/silver")), spark_rows(data.deduped("ALL")),
                     "silver")
     assert_same_bag(spark_rows(live.read_stream_gold(spark, f"{scratch}/gold")), spark_rows(data.gold("ALL")), "gold")
@@ -91,7 +91,7 @@ def test_stream_silver_and_gold_match_batch(spark, sf_tiny, scratch):
 
 def test_stream_counts_match_batch(spark, sf_tiny, scratch):
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.checkpoint_counts_10min(
-        spark, src, f"{scratch}/counts", f"{scratch}/ckpt", buckets=4, max_files_per_trigger=1))
+        spark, src, f"{scratch}/counts", f"{scratch}/ckpt", max_files_per_trigger=1))
     t = spark.read.parquet(f"{sf_tiny}/checkins.parquet").select(
         "id", "checkpoint", parse_scan_time("scannedAt").alias("ts")
     ).filter(F.col("ts").isNotNull() & F.col("checkpoint").isNotNull())

@@ -1,0 +1,59 @@
+"""Stored tables that take upserts: replacement, merging, and a stop at any step."""
+
+from __future__ import annotations
+
+import pytest
+
+from chiptime.sources import upsert as store
+
+
+def _rows(spark, path):
+    return {tuple(r) for r in store.read_stored(spark, path).collect()}
+
+
+def _frame(spark, rows):
+    return spark.createDataFrame(rows, "k string, n int")
+
+
+def test_rows_replace_by_key_and_null_keys_match(spark, scratch):
+    path = f"{scratch}/t"
+    store.upsert(spark, path, _frame(spark, [("a", 1), ("a", 2), (None, 3), ("b", 4)]), ["k"])
+    store.upsert(spark, path, _frame(spark, [("a", 9), (None, 8)]), ["k"])
+    assert _rows(spark, path) == {("a", 9), ("b", 4), (None, 8)}
+
+
+def test_many_small_batches_merge_without_touching_the_first_part(spark, scratch):
+    path = f"{scratch}/t"
+    want = {i: 0 for i in range(200)}
+    store.upsert(spark, path, _frame(spark, [(str(i), 0) for i in want]), ["k"])
+    first = store._latest(spark, path)["parts"][0]
+    for n in range(1, 11):
+        want[n], want[n + 1] = n, n
+        store.upsert(spark, path, _frame(spark, [(str(n), n), (str(n + 1), n)]), ["k"])
+    parts = store._latest(spark, path)["parts"]
+    assert parts[0] == first and len(parts) <= store.MERGE_PARTS
+    assert _rows(spark, path) == {(str(k), v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("step", ["_write_part", "_publish"])
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stop_leaves_the_last_version_and_a_repeat_completes(spark, scratch, monkeypatch, step, stored):
+    path = f"{scratch}/t"
+    before = {("a", 1), ("b", 2)} if stored else None
+    if stored:
+        store.upsert(spark, path, _frame(spark, list(before)), ["k"])
+
+    def stop(*args):
+        if step == "_write_part":  # some rows reached the folder, then the job died
+            _frame(spark, [("torn", 0)]).write.parquet(f"{path}/data/torn")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.upsert(spark, path, _frame(spark, [("b", 7), ("c", 3)]), ["k"])
+    assert store.table_exists(spark, path) == stored
+    if stored:
+        assert _rows(spark, path) == before
+    store.upsert(spark, path, _frame(spark, [("b", 7), ("c", 3)]), ["k"])
+    assert _rows(spark, path) == {("b", 7), ("c", 3)} | ({("a", 1)} if stored else set())
