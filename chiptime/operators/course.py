@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chiptime.functions.clock import clock_hour_is_integer, ntz_micros, seconds_between
-from chiptime.operators.joins import hint_broadcast
+from chiptime.functions.clock import clock_hour_is_integer, day_start, local_to_utc, ntz_micros, parse_scan_time, seconds_between
+from chiptime.operators.joins import hint_broadcast, lookup_tables_fit
+from chiptime.settings import DEFAULT_EVENT, EventSettings
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error;
 # small counts stay exact because the sketch keeps individual hashes until it
@@ -296,3 +297,44 @@ def station_clock_drift(app_best: DataFrame, sheet_scans: DataFrame, sheet_names
         F.avg("gap").alias("mean_gap_seconds"),
         F.percentile_approx("gap", 0.5, 10_000).cast("bigint").alias("median_gap_seconds"),
     )
+
+
+INSTANT_SECONDS = 600
+INSTANTS_PER_DAY = 24 * 3600 // INSTANT_SECONDS
+
+
+def runners_on_course(silver: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
+    """Runners between two consecutive timed checkpoints at every ten minutes of the event day.
+
+    A runner is on a stretch from the time at its first checkpoint until just before
+    the time at its second. Stretches are first counted by the instants they begin and
+    end at, of which a day has few, and only those counts are spread over the instants.
+    """
+    midnight = local_to_utc(day_start(event.event_day), event.zone)
+
+    def first_instant_from(at: str):
+        return F.ceil((ntz_micros(at) - ntz_micros(midnight)) / F.lit(INSTANT_SECONDS * 1_000_000))
+
+    spans = consecutive_checkpoints(silver).select(
+        "from_checkpoint", "to_checkpoint",
+        F.greatest(first_instant_from("from_at"), F.lit(0)).cast("int").alias("first"),
+        F.least(first_instant_from("to_at") - 1, F.lit(INSTANTS_PER_DAY - 1)).cast("int").alias("last"),
+    )
+    spans = spans.filter("first <= last").groupBy("from_checkpoint", "to_checkpoint", "first", "last").agg(F.count(F.lit(1)).alias("n"))
+    at = spans.withColumn("step", F.explode(F.sequence("first", "last"))).groupBy("step", "from_checkpoint", "to_checkpoint")
+    instant = F.timestamp_add("SECOND", F.col("step") * F.lit(INSTANT_SECONDS), midnight)
+    return at.agg(F.sum("n").alias("runners")).select(instant.alias("instant"), "from_checkpoint", "to_checkpoint", "runners")
+
+
+def scanner_tag_activity(checkins: DataFrame, runners: DataFrame, stages: DataFrame, bib: int, broadcast: bool = False) -> DataFrame:
+    """Scans of the staff's test tag per stage and hour (UTC); unreadable times form one group per stage.
+
+    Rows equal in every column are one scan. Stages nobody knows keep their id and have no name.
+    """
+    tag = runners.filter(F.col("bibNumber") == bib).select(F.col("id").alias("runner"))
+    scans = checkins.join(hint_broadcast(tag, lookup_tables_fit(tag)), "runner", "left_semi").distinct()
+    at = parse_scan_time("scannedAt")
+    hour = F.timestamp_add("MICROSECOND", -F.pmod(ntz_micros(at), F.lit(3_600_000_000)), at)
+    counts = scans.groupBy("checkpoint", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("scans"))
+    names = hint_broadcast(stages.select(F.col("id").alias("stage_id"), F.col("name").alias("stage_name")), broadcast)
+    return counts.join(names, F.col("checkpoint") == F.col("stage_id"), "left").select("checkpoint", "stage_name", "hour_start", "scans")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chiptime.functions.text import bib_text, place_key
 from chiptime.operators.joins import hint_broadcast
-from chiptime.settings import normalize_route_arg
+from chiptime.settings import DEFAULT_EVENT, EventSettings, normalize_route_arg
+
 
 def checkpoint_stages(stages: DataFrame, kind: str = "checkpoint") -> DataFrame:
     """Stages whose type equals ``kind`` exactly ('Checkpoint' is not a checkpoint)."""
@@ -50,9 +51,9 @@ def runner_dim(runners: DataFrame, routes: DataFrame, broadcast: bool = False) -
     )
 
 
-def filter_route(df: DataFrame, column: str, route: str) -> DataFrame:
-    """Rows whose ``column`` equals the route; every row for 'ALL'."""
-    r = normalize_route_arg(route)
+def filter_route(df: DataFrame, column: str, route: str, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
+    """Rows whose ``column`` equals a route of the event; every row for 'ALL'."""
+    r = normalize_route_arg(route, event)
     if r == "ALL":
         return df
     return df.filter(F.col(column) == F.lit(r))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # A lookup side with at most this many rows is broadcast to every task; larger
@@ -41,14 +43,14 @@ HOT_KEY_SHARE = 0.01
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = 1) -> list:
     """Values of ``key`` held by more than ``share`` of the non-null rows (and ``min_rows``).
 
-    One aggregation over the key column alone, combined map-side; the
-    result has at most ``1 / share`` values, so it is small enough to bring
-    to the driver and to broadcast.
+    One job over the key column alone, combined map-side: it brings the
+    ``1 / share`` most frequent values to the driver, and no more can qualify.
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(share * total, min_rows)
-    return [r[0] for r in counts.filter(F.col("_n") > F.lit(limit)).select(key).collect()]
+    seen = Observation()
+    top = counts.observe(seen, F.sum("_n").alias("total")).orderBy(F.desc("_n")).limit(math.ceil(1 / share)).collect()
+    limit = max(share * (seen.get["total"] or 0), min_rows) if top else 0
+    return [r[key] for r in top if r["_n"] > limit]
 
 
 def join_splitting_hot_keys(
@@ -70,6 +72,14 @@ def join_splitting_hot_keys(
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = hot_keys(big, big_key, share, min_rows)
+    if how == "left":  # rows without a key match nothing, and need not meet in one partition to find out
+        unmatched = big.filter(F.col(big_key).isNull()).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema])
+        keyed = big.filter(F.col(big_key).isNotNull())
+        return _join_split(keyed, dim, big_key, dim_key, how, hot).unionByName(unmatched)
+    return _join_split(big, dim, big_key, dim_key, how, hot)
+
+
+def _join_split(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str, how: str, hot: list) -> DataFrame:
     if not hot:
         return join_on_keys(big, dim, big_key, dim_key, how)
     is_hot = F.col(big_key).isin(hot)

@@ -120,11 +120,12 @@ def enrich_app_scans(
 
 
 def normalize_app_scans(
-    checkins: DataFrame, runners: DataFrame, checkpoints: DataFrame, broadcast: bool = False
+    checkins: DataFrame, runners: DataFrame, checkpoints: DataFrame, broadcast: bool = False,
+    app_priority: int = DEFAULT_EVENT.app_priority,
 ) -> DataFrame:
     """Every app scan of a known runner as a scan row (repeated scans kept)."""
     return enrich_app_scans(
-        app_scan_times(checkins), runners, checkpoints, DEFAULT_EVENT.app_priority, broadcast, split_hot_runners=True
+        app_scan_times(checkins), runners, checkpoints, app_priority, broadcast, split_hot_runners=True
     )
 
 

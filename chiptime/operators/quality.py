@@ -105,9 +105,10 @@ def _timed_sheet_rows(sheet_times: DataFrame, event: EventSettings) -> DataFrame
 def unknown_bib_sheet_rows(sheet_times: DataFrame, roster: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
     """Sheet rows whose bib text is null or matches no roster bib exactly."""
     bibs = roster.select(F.col("bibNumber").alias("known_bib")).filter(F.col("known_bib").isNotNull()).distinct()
-    return _timed_sheet_rows(sheet_times, event).join(bibs, F.col("BIB") == F.col("known_bib"), "left_anti").select(
-        *SHEET_COLUMNS
-    )
+    rows = _timed_sheet_rows(sheet_times, event).select(*SHEET_COLUMNS)
+    # rows without a bib match nothing; they need not meet in one partition to find out
+    unmatched = rows.filter(F.col("BIB").isNotNull()).join(bibs, F.col("BIB") == F.col("known_bib"), "left_anti")
+    return unmatched.unionByName(rows.filter(F.col("BIB").isNull()))
 
 
 def mapped_tags(tag_places: DataFrame, checkpoints: DataFrame, broadcast: bool = False) -> DataFrame:

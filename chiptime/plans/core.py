@@ -102,7 +102,7 @@ class RaceData:
 
     def app_scans(self) -> DataFrame:
         """Every app scan of a known runner (repeats kept)."""
-        return normalize_app_scans(self.checkins, self.roster, self.checkpoints, self.small_lookups)
+        return normalize_app_scans(self.checkins, self.roster, self.checkpoints, self.small_lookups, self.event.app_priority)
 
     def sheet_scans(
         self,
@@ -158,9 +158,9 @@ class RaceData:
         """
         r = normalize_route_arg(route, self.event)
         return {
-            "runners": filter_route(self.roster, "route", r),
-            "checkpoints": filter_route(self.checkpoints, "checkpoint_route", r),
-            "checkins": filter_route(self.reconciled(r), "corrected_route", r),
+            "runners": filter_route(self.roster, "route", r, self.event),
+            "checkpoints": filter_route(self.checkpoints, "checkpoint_route", r, self.event),
+            "checkins": filter_route(self.reconciled(r), "corrected_route", r, self.event),
         }
 
     def gold(self, route: str = "ALL") -> DataFrame:

@@ -372,7 +372,7 @@ ELAPSED_RACE_TIME_SQL = with_core(f"""
   GROUP BY a.runner_id)
 SELECT m.runner_id, d.bibNumber, d.route, start_at, finish_at, {trunc_seconds('start_at', 'finish_at')} AS elapsed_seconds
 FROM marks m JOIN runner_dim d ON d.runner_id = m.runner_id
-WHERE start_at IS NOT NULL AND finish_at IS NOT NULL
+WHERE start_at IS NOT NULL AND finish_at IS NOT NULL AND d.bibNumber IS DISTINCT FROM '9999999'
 """)
 STATION_CLOCK_DRIFT_COUNTS_SQL = with_core(f"""
 , a AS (SELECT runner_id, checkpoint_id, min(scannedAt) AS app_at FROM app_scans WHERE scannedAt IS NOT NULL GROUP BY ALL),
@@ -382,3 +382,16 @@ SELECT sheet, s.checkpoint_id, count(*) AS runners, avg({trunc_seconds('app_at',
 FROM s JOIN a ON a.runner_id = s.runner_id AND a.checkpoint_id = s.checkpoint_id
 GROUP BY sheet, s.checkpoint_id
 """)
+
+RUNNERS_ON_COURSE_SQL = with_core(_COURSE_PAIRS + """
+SELECT t.instant, from_checkpoint, checkpoint_id AS to_checkpoint, count(DISTINCT runner_id) AS runners
+FROM timed, (SELECT unnest(generate_series(TIMESTAMP '2025-12-05 17:00', TIMESTAMP '2025-12-06 16:50', INTERVAL 10 MINUTE)) AS instant) t
+WHERE n > 1 AND from_at <= t.instant AND t.instant < scannedAt
+GROUP BY ALL
+""")
+SCANNER_TEST_TAG_ACTIVITY_SQL = f"""
+SELECT c.checkpoint, s.name AS stage_name, date_trunc('hour', {parsed_scan_time('scannedAt')}) AS hour_start, count(*) AS scans
+FROM (SELECT DISTINCT * FROM checkins WHERE runner IN (SELECT id FROM runners WHERE bibNumber = 9999999)) c
+LEFT JOIN stages s ON s.id = c.checkpoint
+GROUP BY ALL
+"""

@@ -131,9 +131,9 @@ def silver_layer(data: RaceData, output_root: str, route: str = "ALL", verbose:
     deduped = data.deduped(r).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {
-            "runners": filter_route(data.roster, "route", r),
-            "checkpoints": filter_route(data.checkpoints, "checkpoint_route", r),
-            "checkins": filter_route(complete_roster(deduped, data.roster), "corrected_route", r),
+            "runners": filter_route(data.roster, "route", r, data.event),
+            "checkpoints": filter_route(data.checkpoints, "checkpoint_route", r, data.event),
+            "checkins": filter_route(complete_roster(deduped, data.roster), "corrected_route", r, data.event),
             "corrections": correction_audit(deduped),
         }
         paths = write_route_tables(tables, output_root, "silver", r)

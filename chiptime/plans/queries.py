@@ -20,7 +20,7 @@ from chiptime.operators import course, quality, roster
 from chiptime.operators.counts import row_counts
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
 from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
-from chiptime.operators.reconcile import SILVER_COLUMNS, number_in_order, preview
+from chiptime.operators.reconcile import SILVER_COLUMNS, dedup_by_priority, number_in_order, preview
 from chiptime.operators.timeline import flatten_timeline, gold_timeline as timeline_of, timeline_json_lines
 from chiptime.plans import jobs
 from chiptime.plans.core import RaceData, routes_of
@@ -404,7 +404,21 @@ def _app_best(d: RaceData) -> DataFrame:
 def elapsed_race_time(spark: SparkSession, root: str) -> DataFrame:
     """Start-to-finish time of every runner scanned at a start and a finish stage."""
     d = _data(spark, root)
-    return course.elapsed_race_time(_app_best(d), d.stages, d.roster, d.small_lookups)
+    racers = d.roster.filter(~F.col("bibNumber").eqNullSafe(str(d.event.test_tag_bib)))
+    return course.elapsed_race_time(_app_best(d), d.stages, racers, d.small_lookups)
+
+
+def runners_on_course(spark: SparkSession, root: str) -> DataFrame:
+    """Runners on each stretch of the course at every ten minutes of the event day."""
+    d = _data(spark, root)
+    return course.runners_on_course(d.reconciled("ALL"), d.event)
+
+
+def scanner_test_tag_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Scans of the staff's scanner test tag per stage and hour."""
+    d = _data(spark, root)
+    runners = read_table(spark, root, "runners")
+    return course.scanner_tag_activity(d.checkins, runners, d.stages, d.event.test_tag_bib, d.small_lookups)
 
 
 def station_clock_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +432,8 @@ def zero_hour_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
     """Sheet scans read with hour 0, and whether they won deduplication."""
     d = _data(spark, root)
     scans = d.sheet_scans("ALL", keep=("workbook", "sheet", "rowNumber", "Time"))
-    return course.zero_hour_sheet_scans(scans, d.deduped("ALL"))
+    # sheets outrank the app, so the scan log cannot change which sheet row wins
+    return course.zero_hour_sheet_scans(scans, dedup_by_priority(d.sheet_scans("ALL")))
 
 
 # -- roster summaries -----------------------------------------------------------------

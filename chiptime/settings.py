@@ -37,6 +37,8 @@ class EventSettings:
         )
     )
     app_priority: int = 0
+    # bib of the roster entry staff use to test scanners; it runs no race
+    test_tag_bib: int = 9999999
 
     @property
     def routes(self) -> tuple[str, ...]:
