@@ -6,6 +6,11 @@ keys. Documents that share a band key are compared by counting equal four-bit fi
 corrected for the fields that agree by chance, and pairs that may reach the threshold
 are checked on their full sets.
 
+The estimate lets pairs below the threshold through, since it may be off. A second
+sketch holds, for each of 1024 places, whether an odd number of the set's shingles fall
+there. Two sets differ in at least as many shingles as their sketches differ in places,
+so it rules pairs out for certain and never loses one.
+
 Two documents at similarity 0.75 share no band with a chance of 5 in a million.
 
 Large groups cost no pair of their own for each two members. Equal sets are one document
@@ -34,6 +39,7 @@ BITS = 4
 LONGS = MINIMA * BITS // 64
 # The estimate's standard deviation at 0.75 is 0.04; a pair is let go at five of them below.
 SLACK = 0.2
+PLACES = 1024
 _STEP_ROWS = 512
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -80,7 +86,15 @@ def pack_low_bits(minima: np.ndarray) -> np.ndarray:
     return (low << (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
-_SIGNED = "doc_id long, n_shingles long, set_key long, set_key2 long, bands array<long>, bits array<long>"
+def odd_places(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, one bit per place: whether an odd number of its shingles fall there."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+    counts = np.bincount(owner * PLACES + place, minlength=(len(first) - 1) * PLACES)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, PLACES), axis=1).view(np.int64)
+
+
+_SIGNED = "doc_id long, n_shingles long, set_key long, set_key2 long, bands array<long>, bits array<long>, odd array<long>"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +108,24 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.zeros((2, len(counts)), np.int64)
             bands: list = [None] * len(counts)
             bits: list = [None] * len(counts)
+            odd: list = [None] * len(counts)
             if len(full):
                 begins = first[:-1][full]
                 keys[0, full] = np.add.reduceat(hashes, begins).view(np.int64)
                 keys[1, full] = np.add.reduceat(mix(hashes ^ np.uint64(0x5BD1E995)), begins).view(np.int64)
-                minima = _minima(hashes, np.append(begins, len(hashes)))
+                bounds = np.append(begins, len(hashes))
+                minima = _minima(hashes, bounds)
                 packed = pack_low_bits(minima)
                 rows = minima.astype(np.uint64).reshape(len(full), BANDS, ROWS)
                 joined = np.zeros((len(full), BANDS), np.uint64) + band
                 for r in range(ROWS):
                     joined = mix(joined + rows[:, :, r])
-                for t, b, s in zip(full.tolist(), joined.view(np.int64), packed):
-                    bands[t], bits[t] = b, s
+                for t, b, s, o in zip(full.tolist(), joined.view(np.int64), packed, odd_places(hashes, bounds)):
+                    bands[t], bits[t], odd[t] = b, s, o
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.array(bands, longs), pa.array(bits, longs)],
-                ["doc_id", "n_shingles", "set_key", "set_key2", "bands", "bits"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), *(pa.array(x, longs) for x in (bands, bits, odd))],
+                ["doc_id", "n_shingles", "set_key", "set_key2", "bands", "bits", "odd"],
             )
 
 
@@ -126,10 +142,18 @@ def estimated_similarity(x: str, y: str):
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
 
+def differing_places(x: str, y: str):
+    """In how many places two columns of odd places differ; their sets differ in as many shingles or more."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(PLACES // 64)), F.lit(0))
+
+
 def _similar(percent: int):
-    """Pairs that may reach the threshold, by size and by packed bits."""
+    """Pairs that may reach the threshold, by size, by packed bits and by odd places."""
     sizes = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return sizes & (estimated_similarity("bits_a", "bits_b") >= percent / 100 - SLACK)
+    near = estimated_similarity("bits_a", "bits_b") >= percent / 100 - SLACK
+    # at the threshold, (100 - percent) / (100 + percent) of both sizes are not shared
+    possible = differing_places("odd_a", "odd_b") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return sizes & near & possible
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -171,16 +195,16 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = classes.filter("id is not null")
     # one document for each distinct set
     single = full.join(named.select(F.col("id").alias("doc_id"), *sets), ["doc_id", *sets], "left_semi").dropDuplicates(["doc_id", *sets])
-    single = saved(single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "bits"), "distinct-sets")
+    single = saved(single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "bits", "odd"), "distinct-sets")
 
     # members of the bands' groups that have more than one
     keyed = single.select("id", F.explode("bands").alias("band"))
     groups = keyed.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("other")).filter("pivot < other")
     members = saved(keyed.join(groups.select("band", "pivot"), "band"), "band-members")
-    bits = single.select("id", "n", "bits")
+    bits = single.select("id", "n", "bits", "odd")
 
     def side(name: str) -> DataFrame:
-        return bits.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+        return bits.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "bits", "odd")))
 
     pairs = members.filter("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     near = saved(pairs.join(side("a"), "a").join(side("b"), "b").filter(_similar(percent)).select("a", "b"), "pivot-pairs")
@@ -194,8 +218,12 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     largest = shares.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
     open_ = placed.join(largest.filter("parts > 1").drop("parts"), "band").join(bits, "id")
     open_ = saved(open_, "open-groups")
-    rest = open_.filter("component <> largest").select("band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    every = open_.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+
+    def member(rows: DataFrame, name: str) -> DataFrame:
+        values = (F.col(c).alias(f"{c}_{name}") for c in ("n", "bits", "odd"))
+        return rows.select("band", F.col("id").alias(name), F.col("component").alias(f"of_{name}"), *values)
+
+    rest, every = member(open_.filter("component <> largest"), "a"), member(open_, "b")
     more = rest.join(every, "band").filter((F.col("of_a") != F.col("of_b")) & _similar(percent))
     more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tested = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

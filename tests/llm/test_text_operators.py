@@ -149,6 +149,19 @@ def test_bit_estimate_is_close(spark):
     assert row[0] == pytest.approx((0.75 - 1 / 16) / (15 / 16))
 
 
+def test_odd_places_never_overstate_the_difference(spark):
+    r = np.random.default_rng(3)
+    pool = r.integers(0, 1 << 63, 6000, dtype=np.uint64)
+    sets = [np.sort(r.choice(pool, n, replace=False)) for n in (1, 2, 40, 41, 900, 3000, 5999, 6000)]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    odd = near_duplicates.odd_places(np.concatenate(sets), first).tolist()
+    rows = [(i, j, odd[i], odd[j]) for i in range(len(sets)) for j in range(len(sets))]
+    pairs = spark.createDataFrame(rows, "i int, j int, x array<long>, y array<long>")
+    for i, j, differ in pairs.select("i", "j", near_duplicates.differing_places("x", "y")).collect():
+        apart = len(np.setxor1d(sets[i], sets[j]))
+        assert differ <= apart and (differ > 0 or apart % 2 == 0)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     assert {r["id"]: r["component"] for r in connected_components(links).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50}
