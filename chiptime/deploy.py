@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 
 from chiptime.sources.workspace import shared_root
 
-_SHIPPED: set[str] = set()
+# (application id, archive) pairs: a later session of this process needs the archive again
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def _zip_packages(dirs: Sequence[str]) -> bytes:
@@ -54,12 +55,13 @@ def ship_package(spark: SparkSession, extra_packages: Sequence[str] = ()) -> str
         return None
     local_root = root[len("file:"):] if root.startswith("file:") else root
     path = os.path.join(local_root, "chiptime-code", f"chiptime-{digest}.zip")
-    if path in _SHIPPED:
+    shipped = (spark.sparkContext.applicationId, path)
+    if shipped in _SHIPPED:
         return path
     os.makedirs(os.path.dirname(path), exist_ok=True)
     if not os.path.exists(path):
         with open(path, "wb") as fh:
             fh.write(payload)
     spark.sparkContext.addPyFile(path)
-    _SHIPPED.add(path)
+    _SHIPPED.add(shipped)
     return path

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chiptime.functions.clock import clock_parts, ntz_micros, parse_scan_time
 from chiptime.operators.dimensions import checkpoint_dim
-from chiptime.operators.joins import hint_broadcast, join_splitting_hot_keys
+from chiptime.operators.joins import hint_broadcast, join_splitting_hot_keys, lookup_tables_fit
 from chiptime.operators.normalize import sheet_routes, tag_lookup, with_sheet_clock, with_sheet_places
 from chiptime.settings import DEFAULT_EVENT, EventSettings
 
@@ -61,18 +61,25 @@ def late_scan_report(checkins: DataFrame, threshold_seconds: int = 3600) -> Data
 
 
 def unknown_runner_scans(checkins: DataFrame, runners: DataFrame) -> DataFrame:
-    """Per runner value not on the roster (null included): rows, ids, first and last receipt."""
-    per_id = checkins.groupBy("runner", "id").agg(
+    """Per runner value not on the roster (null included): rows, ids, first and last receipt.
+
+    The unknown values are found first, from the runner column alone, so only their
+    scans are shuffled and not the whole log.
+    """
+    known = runners.select(F.col("id").alias("known_id"))
+    values = checkins.select(F.col("runner").alias("stray")).distinct()
+    strays = values.join(known, F.col("stray") == F.col("known_id"), "left_anti")
+    strays = hint_broadcast(strays, lookup_tables_fit(strays))
+    scans = checkins.join(strays, F.col("runner").eqNullSafe(F.col("stray")), "left_semi")
+    per_id = scans.groupBy("runner", "id").agg(
         F.count(F.lit(1)).alias("n"), F.min("receivedAt").alias("lo"), F.max("receivedAt").alias("hi")
     )
-    per_runner = per_id.groupBy("runner").agg(
+    return per_id.groupBy("runner").agg(
         F.sum("n").alias("scan_rows"),
         F.count(F.lit(1)).alias("scan_ids"),
         F.min("lo").alias("first_received"),
         F.max("hi").alias("last_received"),
     )
-    known = runners.select(F.col("id").alias("known_id"))
-    return per_runner.join(known, F.col("runner") == F.col("known_id"), "left_anti")
 
 
 def duplicate_scan_pairs(checkins: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from chiptime.operators import course, quality, roster
 from chiptime.operators.counts import row_counts
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
 from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
-from chiptime.operators.reconcile import SILVER_COLUMNS, dedup_by_priority, number_in_order, preview
+from chiptime.operators.reconcile import SILVER_COLUMNS, complete_roster, correction_audit as audit_of, dedup_by_priority, number_in_order, preview
 from chiptime.operators.timeline import flatten_timeline, gold_timeline as timeline_of, timeline_json_lines
 from chiptime.plans import jobs
 from chiptime.plans.core import RaceData, routes_of
@@ -131,7 +131,9 @@ def correction_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_corrections(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Up to twenty audit rows, after printing the number of corrections."""
-    audit = _data(spark, root).corrections("ALL")
+    path = f"{output_root(spark, root, 'reports')}/corrections"
+    sink_parquet(_data(spark, root).corrections("ALL"), path)  # computed once for the count and the rows
+    audit = spark.read.parquet(path)
     print(f"corrections: {audit.count()}")
     return preview(audit, n)
 
@@ -206,17 +208,24 @@ def reload_silver_route(spark: SparkSession, root: str, route: str = "10KM") ->
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of silver tables, corrections and gold documents per route run."""
+    """Rows of silver tables, corrections and gold documents per route run.
+
+    Each run's deduplicated scans are written once and serve all its counts; a gold
+    document stands for one bib with a timed scan, so the timelines are not built.
+    """
     data = _data(spark, root)
     per_route = []
     for r in (*DEFAULT_EVENT.routes, "ALL"):
-        silver = data.silver(r)
+        path = f"{output_root(spark, root, 'layer_counts')}/{r}"
+        sink_parquet(data.deduped(r), path)
+        kept = spark.read.parquet(path)
+        scans = filter_route(complete_roster(kept, data.roster), "corrected_route", r)
         named = {
-            "runners": silver["runners"],
-            "checkpoints": silver["checkpoints"],
-            "checkins": silver["checkins"],
-            "corrections": data.corrections(r),
-            "gold": timeline_of(silver["checkins"]),
+            "runners": filter_route(data.roster, "route", r),
+            "checkpoints": filter_route(data.checkpoints, "checkpoint_route", r),
+            "checkins": scans,
+            "corrections": audit_of(kept),
+            "gold": scans.filter(F.col("scannedAt").isNotNull()).select("bibNumber").distinct(),
         }
         per_route.append(row_counts(named).select(F.lit(r).alias("route"), "table_name", "row_count"))
     out = per_route[0]

@@ -80,6 +80,34 @@ def test_stream_landing_is_exactly_once(spark, sf_tiny, scratch):
     assert landed.select("source_file").distinct().count() == 4
 
 
+def test_damaged_export_lands_nothing_and_is_listed(spark, scratch):
+    """The second file is cut off on purpose, as by a broken upload."""
+    os.makedirs(f"{scratch}/in")
+    rows = [{"id": f"s{i}", "runner": "r", "checkpoint": "c", "scannedAt": "x", "receivedAt": "2025-12-06T01:00:00Z"} for i in range(3)]
+
+    def export(name, text):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    def run():
+        query = live.land_checkin_files(spark, f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/c1")
+        query.awaitTermination()
+        live.list_damaged_files(spark, f"{scratch}/in", f"{scratch}/damaged", f"{scratch}/c2").awaitTermination()
+        landed = spark.read.parquet(f"{scratch}/bronze").orderBy("source_file", "id").collect()
+        listed = [r.source_file for r in spark.read.parquet(f"{scratch}/damaged").collect()]
+        return query, [(r.source_file, r.id) for r in landed], listed, landed
+
+    export("a.json", json.dumps(rows[:1]))
+    export("b.json", json.dumps(rows[1:], indent=2)[:-30])
+    query, landed, listed, full = run()
+    assert (landed, listed) == ([("a.json", "s0")], ["b.json"])
+    assert full[0].receivedAt is not None
+    assert sum(p.observedMetrics["exports"].damaged_files for p in query.recentProgress if "exports" in p.observedMetrics) == 1
+    export("b-again.json", json.dumps(rows[1:], indent=2))
+    _, landed, listed, _ = run()
+    assert (landed, listed) == ([("a.json", "s0"), ("b-again.json", "s1"), ("b-again.json", "s2")], ["b.json"])
+
+
 def test_stream_silver_and_gold_match_batch(spark, sf_tiny, scratch):
     data = RaceData.from_folder(spark, sf_tiny)
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.gold_timeline_stream(

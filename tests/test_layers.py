@@ -117,3 +117,24 @@ def test_layer_row_counts_match_tables(spark, sf_tiny):
     assert counts[("10KM", "gold")] == data.gold("10KM").count()
     assert counts[("25KM", "corrections")] == data.corrections("25KM").count()
     assert len(counts) == 15
+
+
+def test_reloaded_route_equals_its_own_run(spark, sf_tiny):
+    data = RaceData.from_folder(spark, sf_tiny)
+    want = data.silver("10KM")["checkins"]
+    got = q.reload_silver_route(spark, sf_tiny, "10KM").select(*want.columns)
+    assert_same_bag(spark_rows(got), spark_rows(want), "reloaded")
+
+
+def test_city_summary_lists_largest_towns_first(spark, sf_tiny):
+    counts = [r.user_count for r in q.clean_city_summary(spark, sf_tiny).collect()]
+    assert len(set(counts)) > 1 and counts == sorted(counts, reverse=True)
+
+
+def test_layer_counts_equal_the_layers(spark, sf_tiny):
+    got = {(r.route, r.table_name): r.row_count for r in q.layer_row_counts(spark, sf_tiny).collect()}
+    data = RaceData.from_folder(spark, sf_tiny)
+    for route in ("10KM", "ALL"):
+        assert got[route, "gold"] == data.gold(route).count()
+        assert got[route, "checkins"] == data.silver(route)["checkins"].count()
+        assert got[route, "corrections"] == data.corrections(route).count()
