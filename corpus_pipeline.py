@@ -3,11 +3,14 @@
 ``run(spark, folder)`` takes ``documents.parquet`` through the stages in order. Each
 stage is written to the shared folder and read again, so a later failure does not
 repeat it and nothing depends on the executors that computed it.
+
+Documents are judged row by row: ids may be missing, repeated or shared by different texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chiptime.llm.decontamination import find_contamination
 from chiptime.llm.language import identify_languages, learn_dictionaries
@@ -19,26 +22,46 @@ from chiptime.llm.tokens import tokenizer_path
 from chiptime.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+# Stands for a row's own id while a stage runs.
+ROW = "pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with an id for each row, stored so that it stays the same however often it is read."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The rows as documents that have the row's id, which is never null or repeated, for ``doc_id``."""
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose id is not a ``doc_id`` of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    found = identify_languages(docs, learn_dictionaries(docs))
-    return _without(docs, found.filter("not accepted"))
+    rows = _numbered(docs)
+    found = identify_languages(_by_row(rows), learn_dictionaries(_by_row(rows)))
+    return _without(rows, found.filter("not accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, find_near_duplicates(docs).filter("not kept"))
+    """Keep one row of each group of near duplicates: the one with the smallest ``doc_id``, if any has one."""
+    rows = _numbered(docs)
+    found = find_near_duplicates(_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = found.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, root, "benchmark"))
-    return _without(docs, found.filter("size(hits) > 0"))
+    rows = _numbered(docs)
+    found = find_contamination(_by_row(rows), read_table(spark, root, "benchmark"))
+    return _without(rows, found.filter("size(hits) > 0"))
 
 
 def mask_identities(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
