@@ -33,9 +33,13 @@ _DIGIT = re.compile(r"[0-9]")
 
 # Given names that are common in several countries.
 GIVEN_NAMES = ("Anna", "Maria", "Peter", "Thomas", "Michael", "David", "Daniel", "Laura", "Sarah", "Julia", "Paul", "Martin", "Robert", "John", "James", "Mary")
+# A capital letter and small ones, of any alphabet that has both; accents may follow their letter.
+_CAPITALS, _SMALL = ("".join(filter(cased, map(chr, range(0x10000)))) for cased in (str.isupper, str.islower))
+_ACCENTS = r"\u0300-\u036F"
+_SURNAME = f"[{_CAPITALS}][{_ACCENTS}]*[{_SMALL}][{_SMALL}{_ACCENTS}]*+(?!\\w)"
 _MORE = {
-    "secret": re.compile(r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b ?[=:] ?\"?)([^\s\",;]{6,200})"),
-    "name": re.compile(r"\b((?:Mr|Mrs|Ms|Dr)\.? [A-Z][a-z]{1,30}|(?:" + "|".join(GIVEN_NAMES) + r") [A-Z][a-z]{1,30})\b"),
+    "secret": re.compile(r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b ?[=:] ?\"?)([^\s\",;]{6,})"),
+    "name": re.compile(r"\b((?:(?:Mr|Mrs|Ms|Dr)\.?|" + "|".join(GIVEN_NAMES) + f") {_SURNAME})"),
     "national_id": re.compile(r"(?<![0-9-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])"),
     "local_phone": re.compile(r"(?<![0-9+)] )(?<![0-9+-])(\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4})(?![0-9-])"),
 }
@@ -118,7 +122,9 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     for kind, pattern in _MORE.items():
         for m in pattern.finditer(text):
             a, b = m.span(1)
-            if not ((taken[:, 0] < b) & (taken[:, 1] > a)).any():
+            # a secret may hold what looks like a number or address, and reach beyond it
+            known = (taken[:, 0] <= a) & (taken[:, 1] >= b) if kind == "secret" else (taken[:, 0] < b) & (taken[:, 1] > a)
+            if not known.any():
                 spans.append((kind, a, b))
     out = []
     for kind, a, b in spans:

@@ -101,6 +101,19 @@ def test_personal_data(docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_secrets_and_names_are_masked_whole():
+    every = personal_data.SpanModel(np.eye(len(personal_data._features("name/+0+0+0/000")))[0], np.zeros((3, 2, 3)))
+    token = "eyJhbGci" + "aB3.x_9-" * 100  # made up, as long as a signed web token
+    for text, want in [
+        (f"token={token} end", "token=<secret> end"),
+        (f"token={token}/4111111111111111/{token} end", "token=<secret> end"),
+        ("by Maria García, Peter Müller and Dr. Élodie.", "by <name>, <name> and <name>."),
+        ("by Maria Garci\u0301a, Anna Łukasz and Paul Smith2", "by <name>, <name> and Paul Smith2"),
+        ("password: a.b@mail.example.com", "password: <email>"),
+    ]:
+        assert personal_data.mask(text, personal_data.spans_of(text, every)) == want
+
+
 def test_reliable_labelers_are_found():
     signs = ["email/+1+1+1/000", "email/-1-1+1/000", "email/+1+1-1/000", "email/-1-1-1/000"]
     chance, likely = personal_data.reliabilities(signs, np.array([50.0, 45.0, 45.0, 50.0]))
