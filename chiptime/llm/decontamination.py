@@ -122,12 +122,13 @@ def _marked(words: Words, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-_HITS = "doc_id long, n_words long, hits array<struct<first:long,last:long>>, items array<string>"
+_HITS = "n_words long, hits array<struct<first:long,last:long>>, items array<string>"
 _SPAN = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
 def _search(docs: DataFrame, index) -> DataFrame:
-    """Hit word ranges and items of every document for one block of items."""
+    """Hit word ranges and items of every text for one block of items; the columns before ``text`` are passed on."""
+    ids = docs.columns[:-1]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: ItemIndex = pickle.loads(index.value)
@@ -135,7 +136,7 @@ def _search(docs: DataFrame, index) -> DataFrame:
         for whole in batches:
             for a in range(0, whole.num_rows, _STEP_ROWS):
                 batch = whole.slice(a, _STEP_ROWS)
-                words, start, size, place = block.spans(batch.column(1))
+                words, start, size, place = block.spans(batch.column(len(ids)))
                 ranges: list[list] = [[] for _ in range(batch.num_rows)]
                 items: list[list] = [[] for _ in range(batch.num_rows)]
                 if len(start):
@@ -153,11 +154,11 @@ def _search(docs: DataFrame, index) -> DataFrame:
                                 ranges[t].append({"first": lo - int(words.first[t]), "last": upto - 1 - int(words.first[t])})
                             lo, t = max(lo, upto), t + 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(words.counts, pa.int64()), pa.array(ranges, _SPAN), pa.array(items, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "hits", "items"],
+                    [*batch.columns[:-1], pa.array(words.counts, pa.int64()), pa.array(ranges, _SPAN), pa.array(items, pa.list_(pa.string()))],
+                    [*ids, "n_words", "hits", "items"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(search, _HITS)
+    return docs.mapInArrow(search, ", ".join([*(f"{i} long" for i in ids), _HITS]))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -170,8 +171,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
     Columns: doc_id, n_words, hits (ranges of hit words, first to last, in order) and
     items (ids as text, sorted). Null texts have no words; items without words, or
-    with a null id, are never found. With several blocks, documents that repeat a doc_id
-    and number of words come back as one row.
+    with a null id, are never found. Every document comes back as a row of its own.
     """
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -180,22 +180,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
         draws = 2 * size // block_bytes + 1
         items = saved(items.withColumn("draw", F.expr(f"pmod(xxhash64(item_id, text), {draws}L)")).withColumn("part", (running / block_bytes).cast("int")), "benchmark")
         blocks = [items.filter((F.col("draw") == b["draw"]) & (F.col("part") == b["part"])) for b in items.select("draw", "part").distinct().collect()]
+        # each pass finds a part of a row's hits, and ids may be missing or repeated
+        docs = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
     else:
         blocks = [items]
+        docs = docs.select("doc_id", "text")
     context, found = docs.sparkSession.sparkContext, []
     for block in blocks:
         rows = block.select("item_id", "text").collect()
         index = ItemIndex([r[0] for r in rows], [r[1] for r in rows])
         found.append(_search(docs, context.broadcast(pickle.dumps(index))))
     if len(found) == 1:
-        return found[0]
+        return found[0].select("doc_id", "n_words", "hits", "items")
     merged = found[0]
     for more in found[1:]:
         merged = merged.unionByName(more)
-    return merged.groupBy("doc_id", "n_words").agg(
+    whole = merged.groupBy("row", "doc_id", "n_words").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    return whole.drop("row")
 
 
 def hit_words(hits: str = "hits"):

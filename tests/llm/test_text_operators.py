@@ -284,3 +284,13 @@ def test_contamination(spark, docs, none, block_bytes):
         assert (r["n_words"], r["n_hit"], r["items"]) == plain.overlap(text[r["doc_id"]], known)
     assert find_contamination(docs, bench.limit(0)).filter("size(items) > 0").count() == 0
     assert find_contamination(none, bench).count() == 0
+
+
+def test_contamination_keeps_rows_apart_in_several_passes(spark):
+    one, two = prose(1, 40), prose(2, 40)
+    bench = spark.createDataFrame([(1, one), (2, two)], "item_id long, text string")
+    rows = [(None, one), (None, two), (7, one), (7, two), (7, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_bytes in (1 << 24, 200):
+        found = find_contamination(docs, bench, block_bytes).collect()
+        assert sorted(((r["doc_id"] or 0, r["items"]) for r in found)) == [(0, ["1"]), (0, ["2"]), (7, ["1"]), (7, ["2"]), (7, ["2"])]
