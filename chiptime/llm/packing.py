@@ -1,8 +1,9 @@
 """Pack documents into training sequences by first-fit decreasing.
 
 Documents longer than a sequence are cut; every piece joins a group drawn at random
-(by a hash of its content), and each group is packed on its own, so a task holds a
-few thousand pieces of bounded length whatever the corpus is like.
+(by a hash of its row's number), and each group is packed on its own, so a task holds a
+few thousand pieces of bounded length whatever the corpus is like, also if most of it
+is one text over and over.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chiptime.llm.storage import saved
 from chiptime.llm.tokens import text_encoder
 
 # Pieces packed together, at most on average. Larger groups hardly fill sequences better.
@@ -61,17 +63,19 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Data
         narrow = "<u2" if max(encoder.vocab_size - 1, end_id) < 1 << 16 else "<u4"
         for batch in batches:
             rows: list[tuple] = []
-            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for row, doc, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoder.encode(batch.column(2).to_pylist())):
                 ids = np.frombuffer(found + end, "<u4")
                 for start in range(0, len(ids), capacity):
                     part = ids[start : start + capacity].astype(narrow).tobytes()
-                    draw = zlib.crc32(part, zlib.crc32(b"%d,%d" % (doc or 0, start)))
+                    draw = zlib.crc32(b"%d,%d" % (row, start))
                     rows.append((doc, len(ids), start, min(capacity, len(ids) - start), draw, part))
             columns = list(zip(*rows)) if rows else [[]] * 6
             kinds = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "doc_tokens", "start", "length", "draw", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # stored, so that a piece stays in its group if a task is repeated
+    return saved(numbered.mapInArrow(cut, _PIECES), "pieces")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:

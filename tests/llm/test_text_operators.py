@@ -90,6 +90,14 @@ def test_packing_holds_every_token_once(docs, none):
     assert packing.pack_documents(none, path, 2).count() == 0
 
 
+def test_copies_spread_over_the_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    copies = spark.createDataFrame([(None, "the same text")] * 200, "doc_id long, text string")
+    rows = packing.piece_digests(packing.pack_documents(copies, tokenizer_path("word_bpe_49k.json"), 2)).collect()
+    groups = [r["sequence_id"] >> 32 for r in rows]
+    assert len(groups) == 200 and max(map(groups.count, groups)) <= 50
+
+
 def test_personal_data(docs, none):
     for r in personal_data.find_personal_data(docs).collect():
         spans = [tuple(s) for s in r["spans"]]
