@@ -25,7 +25,7 @@ MIN_WORDS = 50
 CORE = 0.75
 # Refinements of the estimate; each can only shrink the determinant.
 STEPS = 5
-# Groups with fewer documents share an estimate with their language, then with all.
+# Groups with fewer documents are judged by the estimate of their whole language, or else of all documents.
 MIN_GROUP = 200
 FEATURES = ("mean_word", "symbols", "capitals")
 # Spread below which a statistic is not told apart, in its transformed unit.
@@ -85,14 +85,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pooled(rows: DataFrame) -> DataFrame:
-    """``grp``: language and source, or the language alone, or nothing where documents are few."""
+    """``grp``: language and source, or the language alone, or nothing where documents are few.
+
+    ``shapes`` lists the groups whose estimate a document takes part in: its own, and
+    its language's or the one of all documents if smaller groups are judged by them.
+    """
     keyed = rows.withColumns({"l": F.coalesce("lang", F.lit("")), "s": F.coalesce("source", F.lit(""))})
     fit = (~F.col("base_failed")).cast("long")
     pairs = keyed.groupBy("l", "s").agg(F.sum(fit).alias("n_pair"))
-    langs = pairs.groupBy("l").agg(F.sum("n_pair").alias("n_lang"))
-    sizes = pairs.join(langs, "l")
-    level = F.when(F.col("n_pair") >= MIN_GROUP, F.to_json(F.array("l", "s"))).when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.array("l")))
-    return keyed.join(sizes.select("l", "s", F.coalesce(level, F.lit("[]")).alias("grp")), ["l", "s"]).drop("l", "s")
+    langs = pairs.groupBy("l").agg(F.sum("n_pair").alias("n_lang"), F.min("n_pair").alias("least_pair"))
+    least = langs.agg(F.min("n_lang").alias("least_lang"))
+    sizes = pairs.join(langs, "l").crossJoin(F.broadcast(least))
+    pair, lang, every = F.to_json(F.array("l", "s")), F.to_json(F.array("l")), F.lit("[]")
+    own, by_lang = F.col("n_pair") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
+    level = F.when(own, pair).when(by_lang, lang).otherwise(every)
+    shapes = F.array(F.when(own, pair), F.when(by_lang & (F.col("least_pair") < MIN_GROUP), lang), F.when(F.col("least_lang") < MIN_GROUP, every))
+    levels = sizes.select("l", "s", level.alias("grp"), F.array_compact(shapes).alias("shapes"))
+    return keyed.join(levels, ["l", "s"]).drop("l", "s")
 
 
 def _distance():
@@ -156,7 +165,7 @@ def rate_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = _pooled(saved(rows.withColumn("base_failed", failed), "text-statistics"))
     rows = saved(rows, "grouped-statistics")
-    model = _estimate(rows.filter("not base_failed"))
+    model = _estimate(rows.filter("not base_failed").select(F.explode("shapes").alias("grp"), *FEATURES))
     judged = rows.join(model, "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     return judged.select("doc_id", *_COUNTS, "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"))

@@ -200,6 +200,14 @@ def test_quality(spark, docs, none):
     assert rate_quality(none).count() == 0
 
 
+def test_small_groups_are_judged_by_larger_ones(spark):
+    odd = [(900 + i, "!! ".join(prose(i, 80).upper().split()), lang, "small") for i, lang in enumerate(["en", "en", "en", "xx", "xx"])]
+    good = [(i, prose(i, 80), "en", "large") for i in range(300)] + [(500, prose(500, 80), "en", "small"), (501, prose(501, 80), "xx", "small")]
+    found = rate_quality(spark.createDataFrame(good + odd, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"] for r in found.filter("kept").collect()}
+    assert {500, 501} <= kept and not kept & set(range(900, 905))
+
+
 def test_languages(spark, none):
     words = {"aa": "kalo meri tuna pesi hovu rami", "bb": "strch glomp vrast dring plesk zwint"}
 
