@@ -3,8 +3,8 @@
 A template is a set of words. A block of text matches if it holds at least ``THRESHOLD``
 of them. Words are ordered by how many documents hold them, rarest first. A block that
 matches must then hold one of a template's first few words (its prefix), so only the
-surroundings of those words are looked at; blocks too short to match, and hits whose
-rank leaves too few words to find, go before the sets are compared.
+surroundings of those words are looked at; blocks too short to match go before the sets
+are compared.
 
 Short phrases are templates that must match whole and in order.
 """
@@ -103,19 +103,18 @@ def scan_licenses(
         read.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), _hits("words", prefix, reach).alias("hits")),
         "license-hits",
     )
-    schema = "word string, rank int, offset int, template int, label string, words array<string>, ranked array<string>, need int, in_order boolean"
+    schema = "word string, offset int, template int, label string, words array<string>, ranked array<string>, need int, in_order boolean"
     index = docs.sparkSession.createDataFrame(
         [
-            (w, rank, t["words"].index(w), t["template"], t["label"], t["words"], t["ranked"], t["need"], t["in_order"])
+            (w, t["words"].index(w), t["template"], t["label"], t["words"], t["ranked"], t["need"], t["in_order"])
             for t in templates
-            for rank, w in enumerate(t["ranked"][: len(t["ranked"]) - t["need"] + 1])
+            for w in t["ranked"][: len(t["ranked"]) - t["need"] + 1]
         ],
         schema,
     )
     hits = scanned.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     pairs = hits.join(F.broadcast(index), "word")  # the index is as long as the templates given
-    # a block must be long enough, and the hit early enough in the template's order
-    able = pairs.filter((F.size("block") >= F.col("need")) & (F.size("ranked") - F.col("rank") >= F.col("need")))
+    able = pairs.filter(F.size("block") >= F.col("need"))
     shared = able.withColumn("shared", F.size(F.array_intersect("ranked", "block"))).filter("shared >= need")
     start = F.col("place") - F.col("offset")
     stands = (start >= F.col("first")) & (F.slice("block", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size("words")) == F.col("words"))
