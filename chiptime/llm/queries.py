@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiptime.llm.decontamination import find_contamination, hit_words
+from chiptime.llm.filter_audit import audit_filters, failed_filters
 from chiptime.llm.language import identify_languages, learn_dictionaries
 from chiptime.llm.licenses import scan_licenses
+from chiptime.llm.mixing import mix_sources, weights_in_turn
 from chiptime.llm.near_duplicates import find_near_duplicates
 from chiptime.llm.packing import pack_documents, piece_digests
 from chiptime.llm.personal_data import BASE_KINDS, find_personal_data
 from chiptime.llm.quality import rate_quality
+from chiptime.llm.resampling import resample
 from chiptime.llm.sharding import assign_shards
 from chiptime.llm.storage import new_folder
 from chiptime.llm.token_counts import count_tokens
@@ -97,3 +100,22 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to ``benchmark``: weight, score and rank of every document."""
+    return resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources, weighed 5, 2, 1 in turn by name, takes from every document."""
+    docs = read_table(spark, root, "documents")
+    mixture = mix_sources(docs, weights_in_turn(docs, (5, 2, 1)))
+    taken = mixture.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
+    found = mixture.documents.join(taken, "row", "left")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def text_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each order, by language, with the good and toxic documents among it."""
+    return audit_filters(failed_filters(read_table(spark, root, "documents")), read_table(spark, root, "labels"))
