@@ -161,6 +161,43 @@ def _search(docs: DataFrame, index) -> DataFrame:
     return docs.mapInArrow(search, ", ".join([*(f"{i} long" for i in ids), _HITS]))
 
 
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items with id and text, in blocks of at most about ``block_bytes`` of text."""
+    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= block_bytes:
+        return [items]
+    running = F.sum(F.octet_length("text")).over(Window.partitionBy("draw").orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    draws = 2 * size // block_bytes + 1
+    items = saved(items.withColumn("draw", F.expr(f"pmod(xxhash64(item_id, text), {draws}L)")).withColumn("part", (running / block_bytes).cast("int")), "benchmark")
+    return [items.filter((F.col("draw") == b["draw"]) & (F.col("part") == b["part"])) for b in items.select("draw", "part").distinct().collect()]
+
+
+def _index(block: DataFrame):
+    """A block's index, sent to every task."""
+    rows = block.select("item_id", "text").collect()
+    return block.sparkSession.sparkContext.broadcast(pickle.dumps(ItemIndex([r[0] for r in rows], [r[1] for r in rows])))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents, all columns, in which ``find_contamination`` would find no hit."""
+    for block in _item_blocks(benchmark, block_bytes):
+        index = _index(block)
+
+        def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            items: ItemIndex = pickle.loads(index.value)
+            for whole in batches:
+                for a in range(0, whole.num_rows, _STEP_ROWS):
+                    batch = whole.slice(a, _STEP_ROWS)
+                    words, start, _, _ = items.spans(batch.column("text"))
+                    clean = np.ones(batch.num_rows, dtype=bool)
+                    clean[np.searchsorted(words.first, start, side="right") - 1] = False
+                    yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Which words of each document repeat a benchmark passage, and of which items.
 
@@ -173,23 +210,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     items (ids as text, sorted). Null texts have no words; items without words, or
     with a null id, are never found. Every document comes back as a row of its own.
     """
-    items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > block_bytes:
-        running = F.sum(F.octet_length("text")).over(Window.partitionBy("draw").orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0))
-        draws = 2 * size // block_bytes + 1
-        items = saved(items.withColumn("draw", F.expr(f"pmod(xxhash64(item_id, text), {draws}L)")).withColumn("part", (running / block_bytes).cast("int")), "benchmark")
-        blocks = [items.filter((F.col("draw") == b["draw"]) & (F.col("part") == b["part"])) for b in items.select("draw", "part").distinct().collect()]
+    blocks = _item_blocks(benchmark, block_bytes)
+    if len(blocks) > 1:
         # each pass finds a part of a row's hits, and ids may be missing or repeated
         docs = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
     else:
-        blocks = [items]
         docs = docs.select("doc_id", "text")
-    context, found = docs.sparkSession.sparkContext, []
-    for block in blocks:
-        rows = block.select("item_id", "text").collect()
-        index = ItemIndex([r[0] for r in rows], [r[1] for r in rows])
-        found.append(_search(docs, context.broadcast(pickle.dumps(index))))
+    found = [_search(docs, _index(block)) for block in blocks]
     if len(found) == 1:
         return found[0].select("doc_id", "n_words", "hits", "items")
     merged = found[0]

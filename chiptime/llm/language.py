@@ -24,6 +24,8 @@ PIECE_BYTES = 2048
 # Labelled documents looked at for each language, at most, and dictionary bytes taken from them.
 SAMPLE_DOCS = 256
 DICTIONARY_BYTES = 8 << 10
+# Characters read of a sampled text for each byte of the dictionary; letters are most of any text.
+_READ_CHARS = 4
 # The second best language must need this much more, as a share of the best one's bytes.
 MARGIN = 0.004
 
@@ -40,24 +42,20 @@ def learn_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size
     """A dictionary for each language in ``labelled`` (doc_id, text, lang).
 
     At most ``sample_docs`` documents per language, those with the lowest hash of
-    their id, give equal shares of at most ``size`` bytes. Rows without language or
-    letters are left out.
+    id and text, give equal shares of at most ``size`` bytes. Repeated rows count once,
+    and ids may be missing. Rows without language or letters are left out.
     """
-    known = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
-    # ids alone are ranked; texts are read for the chosen few
-    ranked = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
-    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    chosen = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= sample_docs).select("doc_id", "lang").distinct()
-    rows = (
-        known.join(F.broadcast(chosen), ["doc_id", "lang"])
-        .select("lang", "doc_id", "text")
-        .orderBy("lang", "doc_id")
-        .collect()
-    )
+    known = labelled.filter("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("doc_id", "text"))
+    # draws alone are ranked; texts are read for the chosen few, as far as they can be of use
+    order = Window.partitionBy("lang").orderBy("draw")
+    ranked = known.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order))
+    chosen = ranked.filter(F.col("rank") <= sample_docs).drop("rank")
+    begin = F.substring("text", 1, _READ_CHARS * size)
+    rows = known.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min(begin).alias("text")).orderBy("lang", "draw").collect()
     texts: dict[str, list[bytes]] = {}
     for r in rows:
         texts.setdefault(r["lang"], []).append(letters_only(r["text"]))
-    return {lang: _even_share(found[:sample_docs], size) for lang, found in sorted(texts.items())}
+    return {lang: _even_share(found, size) for lang, found in sorted(texts.items())}
 
 
 def _even_share(texts: list[bytes], size: int) -> bytes:
@@ -86,6 +84,15 @@ class Classifier:
         pieces = [data[a : a + PIECE_BYTES] for a in range(0, len(data), PIECE_BYTES)]
         return np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors])
 
+    def judge(self, text: str | None) -> tuple[str, float]:
+        """The text's language, and how much less it needs than the second best."""
+        if not self.languages or not text or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0
+        sizes = self.sizes(text)
+        best = int(np.argmin(sizes))
+        others = np.delete(sizes, best)
+        return self.languages[best], 1.0 - sizes[best] / others.min() if len(others) else 1.0
+
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:
     """The language of every document.
@@ -102,18 +109,22 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Classifier(shared.value)
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column(1).to_pylist():
-                if not model.languages or not text or not any(map(str.isalpha, text)):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                sizes = model.sizes(text)
-                best = int(np.argmin(sizes))
-                others = np.delete(sizes, best)
-                names.append(model.languages[best])
-                scores.append(1.0 - sizes[best] / others.min() if len(others) else 1.0)
+            found = [model.judge(text) for text in batch.column(1).to_pylist()]
+            names, scores = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     found = docs.select("doc_id", "text").mapInArrow(classify, "doc_id long, lang_pred string, score double")
     return found.withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= margin))
+
+
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:
+    """The documents, all columns, whose language ``identify_languages`` would accept."""
+    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Classifier(shared.value)
+        for batch in batches:
+            found = [model.judge(text) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([name != UNDETERMINED and score >= margin for name, score in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.llm.components import connected_components
-from chiptime.llm.storage import saved
+from chiptime.llm.storage import new_folder, saved, temporary_tables
 from chiptime.llm.words import SPACED_LOWER, find_words, grams, mix, run_hash
+from chiptime.operators.joins import join_splitting_hot_keys
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
@@ -94,7 +95,7 @@ def odd_places(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(-1, PLACES), axis=1).view(np.int64)
 
 
-_SIGNED = "doc_id long, n_shingles long, set_key long, set_key2 long, bands array<long>, bits array<long>, odd array<long>"
+_SIGNED = "row long, doc_id long, n_shingles long, set_key long, set_key2 long, bands array<long>, bits array<long>, odd array<long>"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +103,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for a in range(0, whole.num_rows, _STEP_ROWS):
             batch = whole.slice(a, _STEP_ROWS)
-            hashes, first = shingle_sets(batch.column(1))
+            hashes, first = shingle_sets(batch.column(2))
             counts = np.diff(first)
             full = np.flatnonzero(counts)
             keys = np.zeros((2, len(counts)), np.int64)
@@ -124,8 +125,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[t], bits[t], odd[t] = b, s, o
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), *(pa.array(x, longs) for x in (bands, bits, odd))],
-                ["doc_id", "n_shingles", "set_key", "set_key2", "bands", "bits", "odd"],
+                [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(keys[0]), pa.array(keys[1]), *(pa.array(x, longs) for x in (bands, bits, odd))],
+                ["row", "doc_id", "n_shingles", "set_key", "set_key2", "bands", "bits", "odd"],
             )
 
 
@@ -156,7 +157,7 @@ def _similar(percent: int):
     return sizes & near & possible
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,31 +172,28 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     keep.append(100 * shared >= percent * (len(s) + len(t) - shared))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     # the ids grow with the corpus, so they are shuffled like the texts and never broadcast
-    texts = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
-    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    texts = saved(rows.select("row", "text").join(wanted.hint("merge"), "row", "left_semi"), "candidate-texts")
+    one = texts.select(F.col("row").alias("a"), F.col("text").alias("text_a"))
+    two = texts.select(F.col("row").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
     return saved(both.mapInArrow(check, "a long, b long"), "confirmed-links")
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The component of every document under links of at least ``percent`` similarity.
+def _grouped(rows: DataFrame, percent: int) -> DataFrame:
+    """The component of every row of (row, doc_id, text), with the row that stands for it.
 
-    Columns: doc_id, n_shingles, component_id (smallest doc_id reachable), kept (whether
-    the document is that one). Documents without words are linked with nothing. Rows that
-    repeat a doc_id are each judged by their own text. A row without doc_id joins the component of a
-    document with the same shingles; if there is none, its component is null and it is kept.
+    ``row`` is unique, so rows are judged by their own text whatever their doc_id. Columns:
+    row, doc_id, n_shingles, first (doc_id and row of the component's smallest doc_id).
     """
-    signed = saved(docs.select("doc_id", "text").mapInArrow(_signatures, _SIGNED), "signatures")
+    signed = saved(rows.select("row", "doc_id", "text").mapInArrow(_signatures, _SIGNED), "signatures")
     sets = ["set_key", "set_key2", "n_shingles"]
     full = signed.filter("n_shingles > 0")
-    classes = saved(full.groupBy(*sets).agg(F.min("doc_id").alias("id")), "equal-sets")
-    named = classes.filter("id is not null")
     # one document for each distinct set
-    single = full.join(named.select(F.col("id").alias("doc_id"), *sets), ["doc_id", *sets], "left_semi").dropDuplicates(["doc_id", *sets])
-    single = saved(single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "bits", "odd"), "distinct-sets")
+    classes = saved(full.groupBy(*sets).agg(F.min("row").alias("id")), "equal-sets")
+    single = full.join(classes.select(F.col("id").alias("row")), "row", "left_semi")
+    single = saved(single.select(F.col("row").alias("id"), F.col("n_shingles").alias("n"), "bands", "bits", "odd"), "distinct-sets")
 
     # members of the bands' groups that have more than one
     keyed = single.select("id", F.explode("bands").alias("band"))
@@ -208,7 +206,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     pairs = members.filter("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     near = saved(pairs.join(side("a"), "a").join(side("b"), "b").filter(_similar(percent)).select("a", "b"), "pivot-pairs")
-    links = _confirmed(near, docs, percent)
+    links = _confirmed(near, rows, percent)
     components = connected_components(links)
 
     # members that the pivots left outside the largest component of their group
@@ -229,9 +227,35 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     tested = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(more.join(tested, ["a", "b"], "left_anti"), "further-pairs")
     if not more.isEmpty():
-        components = connected_components(links.union(_confirmed(more, docs, percent)))
+        components = connected_components(links.union(_confirmed(more, rows, percent)))
+
+    labelled = classes.join(components, "id", "left").select(*sets, F.coalesce("component", "id").alias("component"))
+    linked = full.select("row", "doc_id", *sets).join(labelled, sets).select("row", "doc_id", "n_shingles", "component")
+    alone = signed.filter("n_shingles = 0").select("row", "doc_id", "n_shingles", F.col("row").alias("component"))
+    found = saved(linked.union(alone), "components")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = found.groupBy(F.col("component").alias("of")).agg(F.min(order).alias("first"))
+    return join_splitting_hot_keys(found, first, "component", "of").select("row", "doc_id", "n_shingles", "first")
+
 
-    labelled = classes.join(components, "id", "left").select(*sets, F.coalesce("component", "id").alias("component_id"))
-    linked = full.select("doc_id", *sets).join(labelled, sets).select("doc_id", "n_shingles", "component_id")
-    alone = signed.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The component of every document under links of at least ``percent`` similarity.
+
+    Columns: doc_id, n_shingles, component_id (smallest doc_id reachable), kept (whether
+    the document is that one). Documents without words are linked with nothing. Rows that
+    repeat a doc_id are each judged by their own text. A row without doc_id counts behind all
+    others of its component; if none has an id, component_id is null and all are kept.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
+    found = _grouped(rows, percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """One row of each group of near duplicates, all columns: the one with the smallest ``doc_id``, if any has one."""
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    path = new_folder(docs.sparkSession, "kept-rows")
+    with temporary_tables(docs.sparkSession):
+        found = _grouped(rows.select("row", "doc.doc_id", "doc.text"), percent)
+        found.filter("row = first.row").select("row").write.parquet(path)
+    return rows.join(docs.sparkSession.read.parquet(path), "row", "left_semi").select("doc.*")

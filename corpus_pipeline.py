@@ -10,58 +10,30 @@ Documents are judged row by row: ids may be missing, repeated or shared by diffe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chiptime.llm.decontamination import find_contamination
-from chiptime.llm.language import identify_languages, learn_dictionaries
-from chiptime.llm.near_duplicates import find_near_duplicates
+from chiptime.llm.decontamination import drop_contaminated
+from chiptime.llm.language import keep_identified, learn_dictionaries
+from chiptime.llm.near_duplicates import drop_near_duplicates
 from chiptime.llm.packing import pack_documents
 from chiptime.llm.personal_data import mask_personal_data
-from chiptime.llm.storage import saved
+from chiptime.llm.storage import new_folder, temporary_tables
 from chiptime.llm.tokens import tokenizer_path
 from chiptime.sources.tables import read_table
 
 
-# Stands for a row's own id while a stage runs.
-ROW = "pipeline_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with an id for each row, stored so that it stays the same however often it is read."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    """The rows as documents that have the row's id, which is never null or repeated, for ``doc_id``."""
-    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
-
-
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose id is not a ``doc_id`` of ``dropped``."""
-    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    rows = _numbered(docs)
-    found = identify_languages(_by_row(rows), learn_dictionaries(_by_row(rows)))
-    return _without(rows, found.filter("not accepted"))
+    return keep_identified(docs, learn_dictionaries(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest ``doc_id``, if any has one."""
-    rows = _numbered(docs)
-    found = find_near_duplicates(_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = found.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    rows = _numbered(docs)
-    found = find_contamination(_by_row(rows), read_table(spark, root, "benchmark"))
-    return _without(rows, found.filter("size(hits) > 0"))
+    return drop_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
 def mask_identities(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -76,7 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 STAGES = [
     ("language", keep_known_languages),
-    ("near_duplicates", drop_near_duplicates),
+    ("near_duplicates", keep_one_of_each_group),
     ("decontamination", drop_benchmark_leaks),
     ("personal_data", mask_identities),
     ("packing", pack_sequences),
@@ -87,5 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Packed sequences of the documents that pass every stage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)
