@@ -12,8 +12,10 @@ Votes and shapes take few values, so the corpus is summed up by counting them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -118,13 +120,15 @@ def _checked(kind: str, span: str) -> int:
 def candidates(text: str) -> list[tuple[str, int, int, str]]:
     """All candidate spans as (kind, start, end, signs); signs: the votes and the shape."""
     spans = base_spans(text)
-    taken = np.array([(a, b) for _, a, b in spans]).reshape(-1, 2)
+    by_start = sorted((a, b) for _, a, b in spans)
+    starts = [a for a, _ in by_start]
+    reach = [0, *accumulate((b for _, b in by_start), max)]  # how far the first spans go, by their number
     for kind, pattern in _MORE.items():
         for m in pattern.finditer(text):
             a, b = m.span(1)
             # a secret may hold what looks like a number or address, and reach beyond it
-            known = (taken[:, 0] <= a) & (taken[:, 1] >= b) if kind == "secret" else (taken[:, 0] < b) & (taken[:, 1] > a)
-            if not known.any():
+            known = reach[bisect_right(starts, a)] >= b if kind == "secret" else reach[bisect_left(starts, b)] > a
+            if not known:
                 spans.append((kind, a, b))
     out = []
     for kind, a, b in spans:
@@ -141,10 +145,12 @@ def _votes(signs: str) -> list[int]:
 
 
 def reliabilities(signs: list[str], counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over counted votes.
+    """Expectation-maximisation over the counted votes on spans of one kind.
 
     Returns each labeler's chance of every vote (-1, 0, 1) for spans that are not and
-    that are personal data, and the likelihood of each row of ``signs``.
+    that are personal data, and the likelihood of each row of ``signs``. A vote for a
+    span never speaks against it, nor the other way round: a labeler that seems worse
+    than chance, as when all spans of a kind get the same votes, tells nothing.
     """
     votes = np.array([_votes(s) for s in signs]) + 1
     likely = np.clip(0.5 + 0.2 * (votes - 1).sum(axis=1), 0.05, 0.95)
@@ -155,6 +161,8 @@ def reliabilities(signs: list[str], counts: np.ndarray, rounds: int = 50) -> tup
             for v in range(3):
                 chance[j, :, v] = weight[:, votes[:, j] == v].sum(axis=1) + 1
         chance /= chance.sum(axis=2, keepdims=True)
+        worse = (chance[:, 1, 2] < chance[:, 0, 2]) | (chance[:, 1, 0] > chance[:, 0, 0])
+        chance[worse] = chance[worse].mean(axis=1, keepdims=True)
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         log = np.log(prior) + sum(np.log(chance[j][:, votes[:, j]]).T for j in range(votes.shape[1]))
         likely = 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -50, 50)))
@@ -169,10 +177,10 @@ def _features(signs: str) -> np.ndarray:
 
 @dataclass
 class SpanModel:
-    """Weights of the span classifier, and what the labelers were found to be worth."""
+    """Weights of the span classifier, and what the labelers were found to be worth for each kind."""
 
     weights: np.ndarray
-    chance: np.ndarray
+    chance: dict[str, np.ndarray]
 
     def accepts(self, signs: str) -> bool:
         return float(_features(signs) @ self.weights) > 0
@@ -188,10 +196,15 @@ def learn_spans(docs: DataFrame) -> SpanModel:
 
     rows = docs.select("text").mapInArrow(signs, "signs string").groupBy("signs").agg(F.count(F.lit(1)).alias("n")).orderBy("signs").collect()
     if not rows:
-        return SpanModel(np.zeros(len(_features(f"{KINDS[0]}/+0+0+0/000"))), np.full((3, 2, 3), 1 / 3))
+        return SpanModel(np.zeros(len(_features(f"{KINDS[0]}/+0+0+0/000"))), {})
     names, counts = [r["signs"] for r in rows], np.array([r["n"] for r in rows], float)
-    chance, likely = reliabilities(names, counts)
-    x, share = np.stack([_features(s) for s in names]), counts / counts.sum()
+    kinds, likely, chance = np.array([n.split("/")[0] for n in names]), np.zeros(len(names)), {}
+    for kind in np.unique(kinds):
+        own = np.flatnonzero(kinds == kind)
+        chance[str(kind)], likely[own] = reliabilities([names[i] for i in own], counts[own])
+    # every kind counts alike, however rare it is
+    of_kind = {kind: counts[kinds == kind].sum() for kind in chance}
+    x, share = np.stack([_features(s) for s in names]), counts / np.array([of_kind[k] for k in kinds]) / len(of_kind)
     weights = np.zeros(x.shape[1])
     for _ in range(30):  # Newton's method with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
