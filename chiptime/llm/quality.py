@@ -101,7 +101,8 @@ def _pooled(rows: DataFrame) -> DataFrame:
     level = F.when(own, pair).when(by_lang, lang).otherwise(every)
     shapes = F.array(F.when(own, pair), F.when(by_lang & (F.col("least_pair") < MIN_GROUP), lang), F.when(F.col("least_lang") < MIN_GROUP, every))
     levels = sizes.select("l", "s", level.alias("grp"), F.array_compact(shapes).alias("shapes"))
-    return keyed.join(levels, ["l", "s"]).drop("l", "s")
+    levels = saved(levels, "group-levels")
+    return keyed.join(hint_broadcast(levels, lookup_tables_fit(levels)), ["l", "s"]).drop("l", "s")
 
 
 def _distance():
@@ -166,6 +167,7 @@ def rate_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     rows = _pooled(saved(rows.withColumn("base_failed", failed), "text-statistics"))
     rows = saved(rows, "grouped-statistics")
     model = _estimate(rows.filter("not base_failed").select(F.explode("shapes").alias("grp"), *FEATURES))
-    judged = rows.join(model, "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale")))
+    model = saved(model, "estimates")
+    judged = rows.join(hint_broadcast(model, lookup_tables_fit(model)), "grp", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale")))
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     return judged.select("doc_id", *_COUNTS, "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"))

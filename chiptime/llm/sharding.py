@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chiptime.llm.ordering import in_order
 from chiptime.llm.storage import saved
 
 _KEY = ("doc_id", "text_crc32", "size")
+_PLACE = "place_in_all_shards"
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -67,18 +69,21 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     return cut.join(F.broadcast(first), "shard").select(*_KEY, "shard", (F.col("position") - F.col("first")).alias("slot"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write the documents, all columns, as ``shard=<n>`` folders sorted by ``doc_id``.
+def write_shards(docs: DataFrame, path: str, shards: int = 16) -> str:
+    """Write the documents, all columns, as folders ``shard=<n>`` sorted by ``doc_id``.
 
-    Shards are contiguous, so the first document of each is all that is needed to
-    place the rows: no join, and one shuffle of the texts.
+    Rows are placed as ``assign_shards`` places them, one by one, so copies are spread
+    too. If the documents have a column ``shard``, the folders' name gets an underscore
+    more. Returns that name.
     """
-    cuts = assign_shards(docs, shards).filter("slot = 0").orderBy("shard").collect()
+    name = "shard"
+    while name in docs.columns:
+        name += "_"
     text = F.coalesce("text", F.lit(""))
-    key = F.struct("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size"))
-    shard = F.lit(cuts[0]["shard"] if cuts else 0)
-    for c in cuts[1:]:
-        begins = F.struct(F.lit(c["doc_id"]).cast("long").alias("doc_id"), F.lit(c["text_crc32"]).cast("long").alias("text_crc32"), F.lit(c["size"]).cast("long").alias("size"))
-        shard = F.when(key >= begins, F.lit(c["shard"])).otherwise(shard)
-    placed = docs.withColumn("shard", shard)
-    placed.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    measured = docs.select("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size"), F.struct("*").alias("doc"))
+    placed = in_order(measured, [F.asc(k) for k in _KEY], "size")
+    total = placed.agg(F.sum("size")).first()[0] or 1
+    shard = F.least(F.expr(f"(2 * before + size) * {int(shards)} div (2 * {total}L)"), F.lit(shards - 1)).cast("int")
+    located = placed.select("doc.*", shard.alias(name), F.col("place").alias(_PLACE))
+    located.repartitionByRange(_PLACE).sortWithinPartitions(_PLACE).drop(_PLACE).write.partitionBy(name).parquet(path)
+    return name

@@ -25,6 +25,8 @@ SPACE = "▁"
 MAX_NODES = 1_500_000
 _WORDS = re.compile(r"[^ \t-\r]+")
 _STEP_CHARS = 1 << 20
+# Longer words hardly share a prefix with others; they are scored without the trie.
+MAX_SHARED = 100
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -77,12 +79,28 @@ class WordTrie:
                 del path[: -self.longest]
         return self.tokens[node]
 
+    def alone(self, word: str) -> int:
+        """Tokens of a word of any length, remembering no more than the longest piece reaches back."""
+        score, tokens = [0.0], [0]
+        for end, char in enumerate(word, 1):
+            n_bytes = len(char.encode())
+            best, count = score[-1] + n_bytes * self.byte, tokens[-1] + n_bytes
+            for begin in range(max(0, end - self.longest), end):
+                piece = self.scores.get(word[begin:end])
+                if piece is not None and score[begin - end] + piece > best:
+                    best, count = score[begin - end] + piece, tokens[begin - end] + 1
+            score.append(best)
+            tokens.append(count)
+            if len(score) > 2 * self.longest:
+                del score[: -self.longest], tokens[: -self.longest]
+        return tokens[-1]
+
     def count(self, words: list[list[str]]) -> list[int]:
         """Tokens of each list of words."""
         if len(self.score) > MAX_NODES:
             self._clear()
         for word in set().union(*words).difference(self.counts):
-            self.counts[word] = self.add(SPACE + word)
+            self.counts[word] = self.add(SPACE + word) if len(word) <= MAX_SHARED else self.alone(SPACE + word)
         return [sum(map(self.counts.__getitem__, w)) for w in words]
 
 

@@ -110,7 +110,7 @@ def test_personal_data(docs, none):
 
 
 def test_secrets_and_names_are_masked_whole():
-    every = personal_data.SpanModel(np.eye(len(personal_data._features("name/+0+0+0/000")))[0], np.zeros((3, 2, 3)))
+    every = personal_data.SpanModel(np.eye(len(personal_data._features("name/+0+0+0/000")))[0], {})
     token = "eyJhbGci" + "aB3.x_9-" * 100  # made up, as long as a signed web token
     for text, want in [
         (f"token={token} end", "token=<secret> end"),
@@ -129,6 +129,22 @@ def test_reliable_labelers_are_found():
     assert chance[0, 1, 2] > 0.9 > chance[2, 1, 2]
 
 
+def test_secrets_are_found_among_other_kinds(spark):
+    """Trained on mixed kinds, of which secrets are rare and always get the same votes."""
+    r = random.Random(4)
+    rows = [(i, f"write to user{i}@mail.example.com or call +1 555 010 {1000 + i}, host 10.0.{i % 250}.7, version 1.2.3.{i % 250}") for i in range(400)]
+    keys = {1000 + i: "".join(r.choice("0123456789abcdef") for _ in range(40)) for i in range(12)}
+    rows += [(i, f'{prose(i, 30)} token = "{key}" and more') for i, key in keys.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert all('token = "<secret>" and more' in masked[i] for i in keys)
+
+
+def test_many_spans_take_time_in_proportion():
+    text = "call 555-010-1234 or a@b.example.com, " * 20_000
+    assert len(personal_data.candidates(text)) == 40_000
+
+
 def test_licenses(docs, none):
     text = {r[0]: r[1] for r in ROWS}
     for r in scan_licenses(docs).collect():
@@ -289,6 +305,43 @@ def test_shards(spark, docs, none, scratch):
     assert sorted((r[0], r[1]) for r in written) == [(r["doc_id"], r["shard"]) for r in rows]
 
 
+def test_copies_are_written_to_the_shards_they_are_placed_in(spark, scratch):
+    copies = spark.createDataFrame([(None, "the same text", "mine")] * 800, "doc_id long, text string, shard string")
+    assert write_shards(copies, scratch + "/copies", 8) == "shard_"
+    written = spark.read.parquet(scratch + "/copies")
+    assert {r["shard_"]: r["count"] for r in written.groupBy("shard_").count().collect()} == {s: 100 for s in range(8)}
+    assert written.filter("shard = 'mine'").count() == 800
+
+
+def test_rows_that_share_an_id_are_grouped_by_their_own_text(spark):
+    one, two = prose(1, 60), prose(2, 60)
+    rows = [(5, one), (7, one), (7, two), (None, prose(3, 60)), (None, prose(3, 60)), (None, two)]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [(0, 0, True), (0, 0, True), (0, 7, False), (5, 5, True), (7, 5, False), (7, 7, True)]
+
+
+def test_languages_are_learned_from_rows_that_repeat_or_have_no_id(spark):
+    rows = [(None, f"kalo meri tuna {w}", "aa") for w in ("one", "two")] + [(3, "strch glomp " * 9000, "bb")] * 500
+    found = learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert b"one" in found["aa"] and b"two" in found["aa"] and len(found["bb"]) == 8192
+
+
+def test_token_files_keep_rows_that_share_an_id(spark, scratch):
+    rows = [(None, "a b"), (None, "a b"), (3, "c"), (3, None)] * 20
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), scratch + "/ids", tokenizer_path("byte_bpe_50k.json"), 0)
+    found = sorted(token_files.token_file_digests(spark, scratch + "/ids").collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in found] == [None] * 40 + [3] * 40
+    assert [r["start"] for r in found][1:] == list(np.cumsum([r["n_tokens"] for r in found]))[:-1]
+
+
+def test_long_words_are_counted_without_the_trie():
+    trie = token_counts.WordTrie(token_counts.piece_scores(tokenizer_path("piece_bpe_32k.model")))
+    for word in ("internationalisation" * 20, "漢字é" * 50, "ab" * 60):
+        nodes = len(trie.score)
+        found = trie.count([[word]])
+        assert len(trie.score) == nodes and found == [trie.add("▁" + word)]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 200])
 def test_contamination(spark, docs, none, block_bytes):
     passage = TEXTS[6]
