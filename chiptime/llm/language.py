@@ -46,12 +46,14 @@ def learn_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size
     and ids may be missing. Rows without language or letters are left out.
     """
     known = labelled.filter("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("doc_id", "text"))
-    # draws alone are ranked; texts are read for the chosen few, as far as they can be of use
-    order = Window.partitionBy("lang").orderBy("draw")
-    ranked = known.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order))
-    chosen = ranked.filter(F.col("rank") <= sample_docs).drop("rank")
+    # as many draws lie under a limit as its share of their range says: twice those wanted, so they hardly ever run short
+    found = known.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("n")).collect()
+    limits = [(r["lang"], min((1 << 65) * sample_docs // max(r["n"], 1), (1 << 64) - 1) - (1 << 63)) for r in found]
+    limit = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, limit long"))
     begin = F.substring("text", 1, _READ_CHARS * size)
-    rows = known.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min(begin).alias("text")).orderBy("lang", "draw").collect()
+    few = known.join(limit, "lang").filter("draw <= limit").groupBy("lang", "draw").agg(F.min(begin).alias("text"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    rows = few.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= sample_docs).orderBy("lang", "draw").collect()
     texts: dict[str, list[bytes]] = {}
     for r in rows:
         texts.setdefault(r["lang"], []).append(letters_only(r["text"]))

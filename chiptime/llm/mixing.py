@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.llm.ordering import in_order
+from chiptime.llm.storage import saved
 from chiptime.llm.words import mix
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -125,6 +126,7 @@ def mix_sources(
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     measured = docs.select("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
+    measured = saved(measured, "document-sizes")  # the range shuffle reads its input twice
     order = [F.asc_nulls_last("source"), *map(F.asc, ("doc_id", "text_crc32", "size"))]
     placed = in_order(measured, order, "size").withColumnRenamed("place", "row")
 
@@ -151,7 +153,8 @@ def mix_sources(
         "nth", "block", (lo - F.col("block") * block_words).alias("at"), "row", "doc_id", "text_crc32",
         (lo - F.col("begin")).alias("start"), (hi - lo).alias("length"),
     )
-    pieces = _slots(spark, np.array(slots, np.int64), np.array(blocks, np.int64), shard_blocks, seed).join(parts, ["nth", "block"])
+    # Spark takes the slots for as few as the rows they are drawn from, and would broadcast them
+    pieces = _slots(spark, np.array(slots, np.int64), np.array(blocks, np.int64), shard_blocks, seed).hint("merge").join(parts, ["nth", "block"])
     columns = ["shard", "slot", "at", "row", "doc_id", "text_crc32", "start", "length"]
     return Mixture(placed.select("row", "doc_id", "text_crc32", "source", "size", "source_size", "target"), pieces.select(*columns))
 
