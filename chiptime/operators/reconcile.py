@@ -55,7 +55,7 @@ def correction_audit(deduped: DataFrame) -> DataFrame:
     return deduped.filter(F.col("was_corrected")).select(*AUDIT_COLUMNS)
 
 
-def complete_roster(deduped: DataFrame, runners: DataFrame, mark_roster_rows: bool = False) -> DataFrame:
+def complete_roster(deduped: DataFrame, runners: DataFrame, keep_priority: bool = False) -> DataFrame:
     """Silver scans: kept rows with the runner's route, plus one empty row per idle runner.
 
     A kept row counts only if it carries the roster's (runner_id, bibNumber);
@@ -63,13 +63,13 @@ def complete_roster(deduped: DataFrame, runners: DataFrame, mark_roster_rows: bo
     runner ids this means a non-null bib, and the join runs on runner_id
     alone. Runners with no kept row get one row with nulls for the scan.
     ``corrected_route`` falls back to the registered route. With
-    ``mark_roster_rows`` a boolean ``roster_only`` column tells those
-    null-padded rows apart from kept scans, which a later merge needs.
+    ``keep_priority`` the column ``source_priority`` says which source a row was
+    taken from, null in those null-padded rows; a later merge needs it.
     """
     kept = deduped.filter(F.col("bibNumber").isNotNull()).select(
         "runner_id", "checkpoint_id", "sequenceOrder", "place_key", "scannedAt",
         F.col("corrected_route").alias("scan_route"),
-        F.lit(True).alias("has_scan"),
+        *(["source_priority"] if keep_priority else []),
     )
     return runners.select("runner_id", "bibNumber", "route").join(kept, "runner_id", "left").select(
         "runner_id",
@@ -80,7 +80,7 @@ def complete_roster(deduped: DataFrame, runners: DataFrame, mark_roster_rows: bo
         "scannedAt",
         resolve_route(F.col("scan_route"), F.col("route")).alias("corrected_route"),
         "route",
-        *([F.col("has_scan").isNull().alias("roster_only")] if mark_roster_rows else []),
+        *(["source_priority"] if keep_priority else []),
     )
 
 

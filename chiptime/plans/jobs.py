@@ -28,6 +28,7 @@ from chiptime.operators.reconcile import (
 from chiptime.operators.timeline import gold_timeline
 from chiptime.plans.core import RaceData, routes_of
 from chiptime.settings import DEFAULT_EVENT, EventSettings, normalize_route_arg
+from chiptime.sources.batches import read_newest, write_batch
 from chiptime.sources.files import DECLARED_SCHEMAS, SourceSpec, filter_sheet, scan_source
 from chiptime.sources.layers import (
     GOLD_SCHEMA,
@@ -40,7 +41,7 @@ from chiptime.sources.layers import (
     write_route_tables,
 )
 from chiptime.sources.tables import read_table
-from chiptime.sources.upsert import read_stored, replace_table, upsert
+
 
 def standard_sources(fmt: str = "parquet", event: EventSettings = DEFAULT_EVENT, route: str = "ALL") -> list[SourceSpec]:
     """Sources of a run of ``route``: four app exports and the route's sheets.
@@ -221,46 +222,40 @@ def scan_gold_partitioned(spark: SparkSession, path: str) -> DataFrame:
 # -- merging late scans into a stored silver table -----------------------------------
 
 
-def write_mergeable_silver(silver_marked: DataFrame, path: str) -> None:
-    """Store silver scans (with ``roster_only``) for later merges by runner."""
-    replace_table(silver_marked, path, ["runner_id"])
+def write_mergeable_silver(data: RaceData, path: str, route: str = "ALL") -> None:
+    """Store the silver scans of a run of ``route`` as the first batch, for later merges by runner."""
+    write_batch(complete_roster(data.deduped(route), data.roster, keep_priority=True), path, 0)
 
 
 def merge_scans_into_silver(
     data: RaceData,
     path: str,
     new_checkins: DataFrame,
+    batch: int,
     route: str = "ALL",
 ) -> None:
-    """Merge newly received app scans into a stored silver table in place.
+    """Merge newly received app scans into stored silver as batch ``batch`` (1, 2, ...).
 
-    Only runners with a new scan change. For each, the candidates are its
-    stored scan rows, its new app scans (earliest per checkpoint) and its
+    Only runners with a new scan change. For each, the candidates are the app scans
+    kept in earlier batches, its new app scans (earliest per checkpoint) and its
     sheet scans, deduplicated by priority as in a full run; its null-padded
-    roster row goes away once it has a scan. Their rows replace the stored
-    ones, so merging the same batch twice changes nothing.
+    roster row goes away once it has a scan. A pair whose sheet time outranked the app
+    gets that time from the sheets again. Merging a batch again replaces it.
     """
-    spark = new_checkins.sparkSession
-    fresh = enrich_app_scans(
-        earliest_app_scans(new_checkins), data.roster, data.checkpoints, data.event.app_priority, data.small_lookups
-    )
+    spark, event = new_checkins.sparkSession, data.event
+    fresh = enrich_app_scans(earliest_app_scans(new_checkins), data.roster, data.checkpoints, event.app_priority, data.small_lookups)
     touched = fresh.select("runner_id").distinct()
-    previous = (
-        read_stored(spark, path, touched)
-        .filter(~F.col("roster_only"))
-        .select(
-            "runner_id", "bibNumber", "checkpoint_id", "sequenceOrder", "place_key", "scannedAt", "corrected_route",
-            F.lit(False).alias("was_corrected"), F.lit(None).cast("string").alias("correction_note"),
-            F.lit(data.event.app_priority).cast("int").alias("source_priority"),
-        )
+    previous = read_newest(spark, path, ["runner_id"], before=batch, among=touched).filter(F.col("source_priority") == event.app_priority)
+    previous = previous.select(
+        "runner_id", "bibNumber", "checkpoint_id", "sequenceOrder", "place_key", "scannedAt", "corrected_route",
+        F.lit(False).alias("was_corrected"), F.lit(None).cast("string").alias("correction_note"), "source_priority",
     )
     sheets = data.sheet_scans(route).join(touched, "runner_id", "left_semi")
     best = dedup_by_priority(union_sources(fresh, previous, sheets))
     runners = data.roster.join(touched, "runner_id", "left_semi")
-    rows = complete_roster(best, runners, mark_roster_rows=True)
-    upsert(spark, path, rows, ["runner_id"])
+    write_batch(complete_roster(best, runners, keep_priority=True), path, batch)
 
 
 def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver scans in the silver column layout."""
-    return read_stored(spark, path).select(*SILVER_COLUMNS)
+    return read_newest(spark, path, ["runner_id"]).select(*SILVER_COLUMNS)

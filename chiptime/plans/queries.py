@@ -395,7 +395,7 @@ def sheet_vs_app_time_gap(spark: SparkSession, root: str) -> DataFrame:
 def wrong_route_by_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     """Kept app scans moved from the registered route, per route pair and checkpoint."""
     d = _data(spark, root)
-    return course.wrong_route_by_checkpoint(d.deduped("ALL"), d.roster)
+    return course.wrong_route_by_checkpoint(d.deduped("ALL"), d.roster, d.event.app_priority)
 
 
 def checkpoint_source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -441,8 +441,9 @@ def zero_hour_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
     """Sheet scans read with hour 0, and whether they won deduplication."""
     d = _data(spark, root)
     scans = d.sheet_scans("ALL", keep=("workbook", "sheet", "rowNumber", "Time"))
-    # sheets outrank the app, so the scan log cannot change which sheet row wins
-    return course.zero_hour_sheet_scans(scans, dedup_by_priority(d.sheet_scans("ALL")))
+    # where all sheets outrank the app, the scan log cannot change which sheet row wins
+    outranked = all(s.priority > d.event.app_priority for s in d.event.sheets)
+    return course.zero_hour_sheet_scans(scans, dedup_by_priority(d.sheet_scans("ALL")) if outranked else d.deduped("ALL"))
 
 
 # -- roster summaries -----------------------------------------------------------------

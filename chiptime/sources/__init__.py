@@ -1 +1 @@
-"""Readers and writers: tables, JSON, CSV, workbooks, layers and tables that take upserts."""
+"""Readers and writers: tables, JSON, CSV, workbooks, layers and tables kept in batches."""

@@ -9,31 +9,34 @@ import datetime as dt
 import json
 import os
 import shutil
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from chiptime.functions.clock import parse_scan_time
-from chiptime.operators.reconcile import complete_roster
 from chiptime.plans import jobs
 from chiptime.plans.core import RaceData
+from chiptime.settings import DEFAULT_EVENT
 from chiptime.streaming import live
 from tests.compare import assert_same_bag, spark_rows
 
 CUTOFF_US = int(dt.datetime(2025, 12, 6, 2, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
-def test_merge_late_batch_equals_full_run_and_is_idempotent(spark, sf_tiny, scratch):
-    data = RaceData.from_folder(spark, sf_tiny)
+@pytest.mark.parametrize("event", [DEFAULT_EVENT, replace(DEFAULT_EVENT, app_priority=3)])
+def test_merge_late_batch_equals_full_run_and_is_idempotent(spark, sf_tiny, scratch, event):
+    data = RaceData.from_folder(spark, sf_tiny, event)
     early = F.unix_micros("receivedAt") < F.lit(CUTOFF_US)
     before = data.with_checkins(data.checkins.filter(early))
     path = f"{scratch}/silver"
-    jobs.write_mergeable_silver(complete_roster(before.deduped(), before.roster, mark_roster_rows=True), path)
+    jobs.write_mergeable_silver(before, path)
     batch = data.checkins.filter(~early)
     assert batch.count() > 0
     want = spark_rows(data.reconciled("ALL"))
-    jobs.merge_scans_into_silver(data, path, batch)
+    jobs.merge_scans_into_silver(data, path, batch, 1)
     assert_same_bag(spark_rows(jobs.read_merged_silver(spark, path)), want, "after one merge")
-    jobs.merge_scans_into_silver(data, path, batch)
+    jobs.merge_scans_into_silver(data, path, batch, 1)
     assert_same_bag(spark_rows(jobs.read_merged_silver(spark, path)), want, "after merging again")
 
 
