@@ -69,6 +69,7 @@ def unknown_runner_scans(checkins: DataFrame, runners: DataFrame) -> DataFrame:
     known = runners.select(F.col("id").alias("known_id"))
     values = checkins.select(F.col("runner").alias("stray")).distinct()
     strays = values.join(known, F.col("stray") == F.col("known_id"), "left_anti")
+    strays = strays.checkpoint()  # read once to be counted and once to be joined
     strays = hint_broadcast(strays, lookup_tables_fit(strays))
     scans = checkins.join(strays, F.col("runner").eqNullSafe(F.col("stray")), "left_semi")
     per_id = scans.groupBy("runner", "id").agg(

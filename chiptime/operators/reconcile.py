@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chiptime.functions.scans import resolve_route
+from chiptime.operators.ranking import number_rows
 
 SILVER_COLUMNS = [
     "runner_id",
@@ -96,27 +97,8 @@ def sort_scans(silver: DataFrame) -> DataFrame:
 
 
 def number_in_order(silver: DataFrame) -> DataFrame:
-    """Silver rows with ``position`` 1..n in publication order.
-
-    The sorted rows are checkpointed so their partitions are fixed, each
-    partition's row count gives its starting offset (one small row per
-    partition), and a row's position is that offset plus its index inside the
-    partition. Nothing is funnelled through a single partition, unlike a
-    global ``row_number`` window.
-    """
-    ordered = sort_scans(silver).checkpoint(eager=True)
-    tagged = ordered.withColumns(
-        {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    within = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + within + 1).alias("position"), *silver.columns
-    )
+    """Silver rows with ``position`` 1..n in publication order."""
+    return number_rows(sort_scans(silver))
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:

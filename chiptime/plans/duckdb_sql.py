@@ -81,7 +81,7 @@ app_scans AS (
          coalesce(cp.checkpoint_route <> d.route, false) AS was_corrected,
          CASE WHEN cp.checkpoint_route <> d.route THEN 'CORRECTED:registered=' || d.route || ',scanned='
               || cp.checkpoint_route || ',checkpoint=' || cp.checkpoint_name END AS correction_note,
-         0 AS source_priority
+         {event.app_priority} AS source_priority
   FROM checkins c JOIN runner_dim d ON c.runner = d.runner_id
   LEFT JOIN checkpoint_dim cp ON c.checkpoint = cp.checkpoint_id),
 sheet_parts AS (
@@ -395,3 +395,60 @@ FROM (SELECT DISTINCT * FROM checkins WHERE runner IN (SELECT id FROM runners WH
 LEFT JOIN stages s ON s.id = c.checkpoint
 GROUP BY ALL
 """
+
+
+def _stage_times(received: str = "true") -> str:
+    """CTEs: earliest readable scan per runner and stage of the scans that meet a condition, and the roster."""
+    return f"""
+times AS (
+  SELECT c.runner AS runner_id, s.id AS stage, r.name AS route, s.type, min({parsed_scan_time('c.scannedAt')}) AS seen_at
+  FROM checkins c JOIN stages s ON s.id = c.checkpoint LEFT JOIN routes r ON r.id = s.route
+  WHERE {received} AND {parsed_scan_time('c.scannedAt')} IS NOT NULL
+  GROUP BY ALL),
+people AS (SELECT id AS runner_id, CAST(bibNumber AS VARCHAR) AS bibNumber, name FROM runners WHERE bibNumber IS DISTINCT FROM 9999999)
+"""
+
+PUBLISH_RACE_RESULTS_SQL = f"""
+WITH {_stage_times()},
+runs AS (
+  SELECT route, runner_id, min(seen_at) FILTER (type = 'start') AS start_at, min(seen_at) FILTER (type = 'finish') AS finish_at
+  FROM times WHERE route IS NOT NULL GROUP BY ALL)
+SELECT route, rank() OVER (PARTITION BY route ORDER BY finish_at) AS place, runner_id, bibNumber, name, finish_at,
+       CASE WHEN start_at < finish_at THEN date_diff('millisecond', start_at, finish_at) END AS chip_ms
+FROM runs JOIN people USING (runner_id) WHERE finish_at IS NOT NULL
+"""
+
+OVERDUE_RUNNERS_SQL = f"""
+WITH {_stage_times("receivedAt < TIMESTAMPTZ '2025-12-06 01:00:00+00'")},
+passages AS (
+  SELECT *, lead(seen_at) OVER w AS next_at, bool_or(coalesce(type = 'finish', false)) OVER (PARTITION BY runner_id) AS done
+  FROM times JOIN people USING (runner_id) WINDOW w AS (PARTITION BY runner_id ORDER BY seen_at, stage)),
+onward AS (SELECT stage, next_at - seen_at AS took FROM passages WHERE next_at IS NOT NULL)
+SELECT runner_id, bibNumber, name, stage AS checkpoint_id, seen_at AS last_seen_at
+FROM passages p WHERE next_at IS NULL AND NOT done
+  AND (SELECT 100 * count(*) FILTER (took < TIMESTAMP '2025-12-06 01:00:00' - p.seen_at) >= 99 * count(*) AND count(*) > 0
+       FROM onward o WHERE o.stage = p.stage)
+"""
+
+_REPAIRED_SHEETS = """(SELECT * REPLACE (
+  regexp_replace(trim(BIB, ' '), '^([0-9]+)[.]0$', '\\1') AS BIB,
+  translate(trim(Tag, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS Tag,
+  regexp_replace(trim(Time, ' '), '^([0-9]{1,2}):([0-9]{2})$', '\\1.\\2') AS Time) FROM sheet_times)"""
+_PASSAGES = with_core("SELECT runner_id, bibNumber, checkpoint_id, scannedAt FROM reconciled WHERE checkpoint_id IS NOT NULL")
+
+RECOVER_MISTYPED_SHEET_TIMES_SQL = f"""
+SELECT runner_id, coalesce(a.bibNumber, b.bibNumber) AS bibNumber, checkpoint_id, a.scannedAt AS old_at, b.scannedAt AS new_at
+FROM ({_PASSAGES}) a FULL JOIN ({_PASSAGES.replace("FROM sheet_times st", f"FROM {_REPAIRED_SHEETS} st")}) b USING (runner_id, checkpoint_id)
+WHERE a.runner_id IS NULL OR b.runner_id IS NULL OR a.scannedAt IS DISTINCT FROM b.scannedAt
+"""
+
+
+def documents_by_route(where: str = "true", match: str = "route", event: EventSettings = DEFAULT_EVENT) -> str:
+    """Gold documents of every known route, from the scans of ``checkins`` that meet ``where``."""
+    text = with_core(f"""
+SELECT corrected_route AS route, bibNumber AS bib,
+       list(struct_pack(checkpointId := checkpoint_id, checkpointAt := {local_iso('scannedAt', event.zone)})
+            ORDER BY sequenceOrder ASC NULLS FIRST, scannedAt ASC, checkpoint_id ASC NULLS FIRST) AS checkpoints
+FROM reconciled WHERE scannedAt IS NOT NULL AND corrected_route IN (SELECT name FROM routes)
+GROUP BY ALL""", sheets=tuple(s.sheet for s in event.sheets), match=match, event=event)
+    return text.replace("FROM checkins c", f"FROM (SELECT * FROM checkins WHERE {where}) c")

@@ -204,15 +204,19 @@ def all_routes_to_gold(
     silver.write.mode("overwrite").partitionBy("corrected_route").parquet(f"{silver_root}/checkins")
     data.roster.write.mode("overwrite").partitionBy("route").parquet(f"{silver_root}/runners")
     data.checkpoints.write.mode("overwrite").partitionBy("checkpoint_route").parquet(f"{silver_root}/checkpoints")
-    stored = spark.read.parquet(f"{silver_root}/checkins").filter(F.col("corrected_route").isNotNull())
-    route_names = data.routes.select(F.col("name").alias("corrected_route"))
-    stored = stored.join(route_names, "corrected_route", "left_semi")
-    gold = gold_timeline(stored, event, by=("corrected_route",)).withColumnRenamed("corrected_route", "route")
+    gold = documents_by_route(spark.read.parquet(f"{silver_root}/checkins"), data.routes, event)
     gold_root = f"{output_root.rstrip('/')}/gold_all"
     gold.write.mode("overwrite").partitionBy("route").option("ignoreNullFields", "true").json(gold_root)
     return scan_gold_partitioned(spark, gold_root)
 
 
+def documents_by_route(silver: DataFrame, routes: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
+    """Gold documents (route, bib, checkpoints) of every route named in the routes table."""
+    names = routes.select(F.col("name").alias("corrected_route"))
+    scans = silver.filter(F.col("corrected_route").isNotNull()).join(names, "corrected_route", "left_semi")
+    return gold_timeline(scans, event, by=("corrected_route",)).withColumnRenamed("corrected_route", "route")
+
+
 def scan_gold_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Gold documents of every route from a route-partitioned folder."""
     schema = StructType([*GOLD_SCHEMA.fields, StructField("route", StringType())])

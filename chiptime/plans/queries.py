@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiptime.functions.text import place_key
-from chiptime.operators import course, quality, roster
+from chiptime.operators import changes, course, quality, race, roster
 from chiptime.operators.counts import row_counts
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
 from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
 from chiptime.operators.reconcile import SILVER_COLUMNS, complete_roster, correction_audit as audit_of, dedup_by_priority, number_in_order, preview
 from chiptime.operators.timeline import flatten_timeline, gold_timeline as timeline_of, timeline_json_lines
-from chiptime.plans import jobs
+from chiptime.plans import jobs, publishing
 from chiptime.plans.core import RaceData, routes_of
 from chiptime.settings import DEFAULT_EVENT, normalize_route_arg
 from chiptime.sources.layers import layer_path, scan_route_table, sink_parquet
@@ -30,6 +30,10 @@ from chiptime.sources.tables import read_table
 from chiptime.sources.workspace import output_root
 
 
+# A moment at which some have finished and others are on the course.
+MID_RACE = dt.datetime(2025, 12, 6, 1, tzinfo=dt.timezone.utc)
+
+
 def _data(spark: SparkSession, root: str) -> RaceData:
     return RaceData.from_folder(spark, root)
 
@@ -446,6 +450,40 @@ def zero_hour_sheet_scans(spark: SparkSession, root: str) -> DataFrame:
     return course.zero_hour_sheet_scans(scans, dedup_by_priority(d.sheet_scans("ALL")) if outranked else d.deduped("ALL"))
 
 
+# -- during and after the race ------------------------------------------------------------
+
+
+def _racing(d: RaceData, at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage times (as known at ``at``) and the people they belong to."""
+    scans = d.checkins if at is None else race.received_before(d.checkins, at)
+    return race.stage_times(scans, d.stages, d.routes, d.small_lookups), race.racers(d.runners, d.event)
+
+
+def publish_race_results(spark: SparkSession, root: str) -> DataFrame:
+    """The official result list of every route, written as one table per route."""
+    return publishing.publish_race_results(race.race_results(*_racing(_data(spark, root))), f"{output_root(spark, root, 'results')}/by_route")
+
+
+def predict_finish_times(spark: SparkSession, root: str, at: dt.datetime = MID_RACE) -> DataFrame:
+    """When every runner still on the course will finish, as known at ``at``."""
+    d = _data(spark, root)
+    return race.expected_finishes(*_racing(d, at), race.course_stages(d.stages, d.routes, d.small_lookups), at)
+
+
+def overdue_runners(spark: SparkSession, root: str, at: dt.datetime = MID_RACE) -> DataFrame:
+    """Runners who should long have reached another stage at ``at``, and where they were last seen."""
+    return race.overdue_runners(*_racing(_data(spark, root), at), at)
+
+
+def recover_mistyped_sheet_times(spark: SparkSession, root: str) -> DataFrame:
+    """Passages gained or corrected by repairing slips in station sheets; the repaired rows are written beside the originals."""
+    d = _data(spark, root)
+    path = f"{output_root(spark, root, 'repairs')}/sheet_times"
+    sink_parquet(changes.repair_sheet_times(d.sheet_times), path)
+    repaired = RaceData({**d.tables, "sheet_times": spark.read.parquet(path)}, d.event)
+    return changes.passage_changes(d.reconciled("ALL"), repaired.reconciled("ALL"))
+
+
 # -- roster summaries -----------------------------------------------------------------
 
 

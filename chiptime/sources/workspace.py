@@ -37,3 +37,9 @@ def output_root(spark: SparkSession, input_root: str, job: str) -> str:
     they replace their earlier output.
     """
     return f"{shared_root(spark)}/chiptime/{dataset_tag(input_root)}/{job}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder the caller made itself, with all it holds, wherever Spark can write."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

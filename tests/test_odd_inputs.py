@@ -45,7 +45,7 @@ def test_scan_time_with_a_line_break_does_not_parse(spark):
 def test_csv_values_with_quotes_and_line_breaks(spark, scratch):
     with open(f"{scratch}/r.csv", "w", encoding="utf-8") as out:
         out.write('id,name\n1,"Team ""Fast, Fit"" Two"\n2,"first\nsecond"\n')
-    assert [tuple(r) for r in scan_csv(spark, f"{scratch}/r.csv").collect()] == [(1, 'Team "Fast, Fit" Two'), (2, "first\nsecond")]
+    assert [tuple(r) for r in scan_csv(spark, f"{scratch}/r.csv", multi_line=True).collect()] == [(1, 'Team "Fast, Fit" Two'), (2, "first\nsecond")]
 
 
 def test_an_empty_runner_value_counts(spark):
