@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chiptime.operators.dimensions import checkpoint_dim, filter_route, runner_dim
-from chiptime.operators.joins import lookup_tables_fit
+from chiptime.operators.joins import hint_broadcast, lookup_tables_fit
 from chiptime.operators.normalize import (
     earliest_app_scans,
     earliest_sheet_scans,
@@ -117,6 +118,17 @@ class RaceData:
             self.event, self.sheet_specs(route), strict, match, keep, self.small_lookups,
         )
 
+    def sheet_rows(self, strict: bool = False) -> DataFrame:
+        """Every readable sheet row with a known place, runner or not: workbook, sheet, rowNumber, BIB, Tag, checkpoint_id, scannedAt.
+
+        ``checkpoint_id`` is the place's checkpoint on the sheet's route, or null.
+        """
+        keep = ("workbook", "sheet", "rowNumber", "Tag")
+        rows = sheet_scan_candidates(self.sheet_times, self.tag_places, self.event, strict=strict, keep=keep, broadcast=self.small_lookups)
+        places = self.checkpoints.groupBy(F.col("checkpoint_route").alias("sheet_route"), F.col("place_key").alias("place")).agg(F.min("checkpoint_id").alias("checkpoint_id"))
+        found = rows.join(hint_broadcast(places, self.small_lookups), ["sheet_route", "place"], "left")
+        return found.select("workbook", "sheet", "rowNumber", "BIB", "Tag", "checkpoint_id", "scannedAt")
+
     def all_scans(self, route: str = "ALL") -> DataFrame:
         """Bag union of app scans and the route's sheet scans."""
         return union_sources(self.app_scans(), self.sheet_scans(route))

@@ -430,6 +430,25 @@ FROM passages p WHERE next_at IS NULL AND NOT done
        FROM onward o WHERE o.stage = p.stage)
 """
 
+SCANNER_OUTAGES_SQL = f"""
+WITH {_stage_times()},
+course AS (SELECT s.id AS stage, r.name AS route, s.type, s.sequenceOrder AS seq FROM stages s JOIN routes r ON r.id = s.route WHERE s.sequenceOrder IS NOT NULL),
+scans AS (SELECT DISTINCT c.checkpoint AS stage, {parsed_scan_time('c.scannedAt')} AS seen_at FROM checkins c WHERE seen_at IS NOT NULL),
+gaps AS (SELECT stage, seen_at AS started_at, lead(seen_at) OVER (PARTITION BY stage ORDER BY seen_at) AS ended_at FROM scans),
+outages AS (
+  SELECT g.*, c.route, c.type, c.seq FROM gaps g JOIN course c USING (stage)
+  WHERE ended_at - started_at >= INTERVAL 10 MINUTE
+    AND (SELECT count(*) FROM scans s WHERE s.stage = g.stage AND s.seen_at BETWEEN g.started_at - INTERVAL 10 MINUTE AND g.started_at) >= 10),
+seen AS (
+  SELECT o.stage, started_at, ended_at, o.type, t.runner_id,
+         max(t.seen_at) FILTER (c.seq < o.seq) AS seen_before, min(t.seen_at) FILTER (c.seq > o.seq) AS seen_after
+  FROM outages o JOIN times t ON t.route = o.route LEFT JOIN course c ON c.stage = t.stage
+  GROUP BY ALL HAVING NOT bool_or(t.stage = o.stage))
+SELECT stage AS checkpoint_id, started_at, ended_at, runner_id, bibNumber, seen_before, seen_after
+FROM seen JOIN people USING (runner_id)
+WHERE seen_before < ended_at AND (seen_after > started_at OR (type = 'finish' AND seen_after IS NULL))
+"""
+
 _REPAIRED_SHEETS = """(SELECT * REPLACE (
   regexp_replace(trim(BIB, ' '), '^([0-9]+)[.]0$', '\\1') AS BIB,
   translate(trim(Tag, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS Tag,
@@ -452,3 +471,25 @@ SELECT corrected_route AS route, bibNumber AS bib,
 FROM reconciled WHERE scannedAt IS NOT NULL AND corrected_route IN (SELECT name FROM routes)
 GROUP BY ALL""", sheets=tuple(s.sheet for s in event.sheets), match=match, event=event)
     return text.replace("FROM checkins c", f"FROM (SELECT * FROM checkins WHERE {where}) c")
+
+
+TRACE_SCANS_TO_GOLD_SQL = with_core(f"""
+, sheet_won AS (
+  SELECT s.workbook, s.sheet, s.rowNumber, bool_or(s.source_priority = k.source_priority AND s.scannedAt IS NOT DISTINCT FROM k.scannedAt) AS won
+  FROM sheet_scans s JOIN deduped k ON k.runner_id = s.runner_id AND k.checkpoint_id = s.checkpoint_id GROUP BY ALL)
+SELECT 'app' AS source, c.id AS record, d.bibNumber AS bib, c.checkpoint AS place, c.scannedAt AS written_time,
+       CASE WHEN d.runner_id IS NULL THEN 'unknown runner' WHEN d.bibNumber IS NULL THEN 'no bib'
+            WHEN {parsed_scan_time('c.scannedAt')} IS NULL THEN 'unreadable time'
+            WHEN coalesce(cp.checkpoint_route, d.route) IS NULL THEN 'no route'
+            WHEN k.source_priority = 0 AND k.scannedAt = {parsed_scan_time('c.scannedAt')} THEN 'published' ELSE 'outranked' END AS fate
+FROM checkins c LEFT JOIN runner_dim d ON d.runner_id = c.runner LEFT JOIN checkpoint_dim cp ON cp.checkpoint_id = c.checkpoint
+LEFT JOIN deduped k ON k.runner_id = c.runner AND k.checkpoint_id IS NOT DISTINCT FROM c.checkpoint
+UNION ALL
+SELECT t.sheet, concat_ws('/', t.workbook, t.sheet, t.rowNumber), t.BIB, t.Tag, t.Time,
+       CASE WHEN t.BIB IS NULL OR t.BIB NOT IN (SELECT bibNumber FROM runner_dim WHERE bibNumber IS NOT NULL) THEN 'unknown runner'
+            WHEN NOT EXISTS (FROM tag_places tp JOIN checkpoint_dim cp ON cp.place_key = tp.place AND cp.checkpoint_route = tp.route
+                             WHERE tp.tag = t.Tag AND tp.route = CASE t.sheet WHEN '10k' THEN '10KM' WHEN '25k' THEN '25KM' END) THEN 'unknown place'
+            WHEN {integer_or_null("rpad(coalesce(string_split(t.Time, '.')[2], '00'), 2, '0')")} IS NULL THEN 'unreadable time'
+            WHEN w.won THEN 'published' ELSE 'outranked' END
+FROM sheet_times t LEFT JOIN sheet_won w ON w.workbook = t.workbook AND w.sheet = t.sheet AND w.rowNumber = t.rowNumber
+""")

@@ -15,10 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chiptime.functions.clock import ntz_micros, parse_scan_time
 from chiptime.functions.text import place_key
-from chiptime.operators import changes, course, quality, race, roster
+from chiptime.operators import changes, course, quality, race, roster, stations, trace
 from chiptime.operators.counts import row_counts
 from chiptime.operators.dimensions import checkpoint_stages, filter_route, orphan_route_refs as orphan_refs
+from chiptime.operators.joins import hint_broadcast, lookup_tables_fit
 from chiptime.operators.normalize import earliest_app_scans, enrich_app_scans
 from chiptime.operators.reconcile import SILVER_COLUMNS, complete_roster, correction_audit as audit_of, dedup_by_priority, number_in_order, preview
 from chiptime.operators.timeline import flatten_timeline, gold_timeline as timeline_of, timeline_json_lines
@@ -484,6 +486,58 @@ def recover_mistyped_sheet_times(spark: SparkSession, root: str) -> DataFrame:
     return changes.passage_changes(d.reconciled("ALL"), repaired.reconciled("ALL"))
 
 
+def missed_by_scanners(d: RaceData) -> DataFrame:
+    """Runners who may have passed a stage unseen while its scanners were down."""
+    course_ = race.course_stages(d.stages, d.routes, d.small_lookups)
+    scans = d.checkins.select(F.col("checkpoint").alias("stage"), parse_scan_time("scannedAt").alias("at"))
+    return stations.unseen_passages(stations.scanner_outages(scans, course_), *_racing(d))
+
+
+def _station_offsets(d: RaceData, rows: DataFrame, time: str) -> DataFrame:
+    """Offsets of the stations' clocks, from the ``rows`` whose bib is known; stored, as they are read twice."""
+    people = d.roster.select("runner_id", F.col("bibNumber").alias("BIB"))
+    written = rows.join(people, "BIB").select(*stations.STATION, "runner_id", "checkpoint_id", F.col(time).alias("scannedAt"))
+    return stations.clock_offsets(written, earliest_app_scans(d.checkins)).checkpoint()
+
+
+def with_aligned_clocks(d: RaceData, rows: DataFrame, path: str) -> DataFrame:
+    """Sheet rows (``sheet_rows`` with ``written_at``) by the app's clock, written to ``path``; prints how far clocks are off."""
+    offsets = _station_offsets(d, rows, "written_at")
+    offsets.select(*stations.STATION, "runners", F.round(F.col("off_us") / stations.MINUTE, 1).alias("minutes_ahead")).orderBy(*stations.STATION).show()
+    aligned = stations.align_clocks(rows, offsets, lookup_tables_fit(offsets))
+    sink_parquet(aligned.select("workbook", "sheet", "rowNumber", "written_at", "corrected_at"), path)
+    return aligned.sparkSession.read.parquet(path)
+
+
+def bibs_meant(d: RaceData) -> DataFrame:
+    """The bib meant by every sheet row whose bib nobody has, or null."""
+    names = [s.sheet for s in d.event.sheets]
+    rows = d.sheet_times.filter(F.col("sheet").isin(names) & F.col("BIB").isNotNull())
+    unknown = rows.select("workbook", "sheet", "rowNumber", "BIB").join(d.roster.select(F.col("bibNumber").alias("BIB")), "BIB", "left_anti")
+    timed = d.sheet_rows().withColumnRenamed("scannedAt", "written_at")
+    offsets = _station_offsets(d, timed, "written_at")
+    aligned = stations.align_clocks(timed, offsets, lookup_tables_fit(offsets))
+    key = ["workbook", "sheet", "rowNumber"]
+    open_ = aligned.join(unknown.select(*key), key, "left_semi").select(*key, "BIB", "checkpoint_id", ntz_micros("corrected_at").alias("written"))
+    found = stations.match_bibs(open_, stations.similar_bibs(unknown, d.roster), d.roster, _racing(d)[0])
+    return unknown.join(found, key, "left").select(*key, "BIB", "matched_bib")
+
+
+def trace_scans_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the time of every app scan and sheet row was published and, if not, why; prints the rows per source and fate."""
+    d = _data(spark, root)
+    kept = d.deduped("ALL")
+    app = trace.trace_app_scans(d.checkins, d.roster, hint_broadcast(d.checkpoints, d.small_lookups), kept, d.event.app_priority)
+    unmapped = quality.unmapped_tag_sheet_rows(d.sheet_times, d.tag_places, d.stages, d.routes, broadcast=d.small_lookups)
+    scans = d.sheet_scans("ALL", keep=trace.SHEET_KEY)
+    sheets = trace.trace_sheet_rows(d.sheet_times, d.roster, unmapped, scans, kept, [s.sheet for s in d.event.sheets])
+    path = f"{output_root(spark, root, 'reports')}/scan_fates"
+    sink_parquet(app.unionByName(sheets), path)
+    fates = spark.read.parquet(path)
+    fates.groupBy("source", "fate").count().orderBy("source", "fate").show(100, truncate=False)
+    return fates
+
+
 # -- roster summaries -----------------------------------------------------------------
 
 
