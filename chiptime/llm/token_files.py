@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """Encode every document, end it with ``end_id`` and write the ids to ``path``.
 
     Null texts count as empty and leave the end id alone. Repeated ids stay separate
-    documents, ordered by a hash of the text, and may lie in several files. The shuffle moves texts, which compress better than ids.
+    documents, in the order they are read, and may lie in several files. The shuffle moves texts, which compress better than ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +86,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         if docs_:
             yield block()
 
-    order = ["doc_id", "draw", "row"]
-    ranged = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"), F.monotonically_increasing_id().alias("row")).repartitionByRange(*order)
+    order = ["doc_id", "row"]
+    ranged = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).repartitionByRange(*order)
     ranged.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(encode, _BLOCKS).write.parquet(path)
 
 
