@@ -12,7 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
-from chiptime.llm import near_duplicates, packing, personal_data, token_counts, token_files
+from chiptime.llm import licenses, near_duplicates, packing, personal_data, token_counts, token_files
 from chiptime.llm.components import connected_components
 from chiptime.llm.decontamination import find_contamination, hit_words
 from chiptime.llm.language import identify_languages, learn_dictionaries
@@ -145,7 +145,9 @@ def test_many_spans_take_time_in_proportion():
     assert len(personal_data.candidates(text)) == 40_000
 
 
-def test_licenses(docs, none):
+@pytest.mark.parametrize("stretch", [3, 4096])
+def test_licenses(docs, none, monkeypatch, stretch):
+    monkeypatch.setattr(licenses, "STRETCH", stretch)
     text = {r[0]: r[1] for r in ROWS}
     for r in scan_licenses(docs).collect():
         n, places, labels = plain.phrase_places(text[r["doc_id"]], PHRASES)
@@ -163,6 +165,28 @@ def test_notice_needs_most_of_its_words(spark):
     assert found == {1: "mit", 2: "", 3: "mit"}
 
 
+def test_notices_equal_a_plain_search(spark, monkeypatch):
+    """Notices with missing, added and repeated words, wherever they stand in a text."""
+    monkeypatch.setattr(licenses, "STRETCH", 16)
+    r = random.Random(4)
+    notices = licenses.NOTICES
+    sets = [(set(plain.alnum_words(n)), label) for n, label in notices.items()]
+    reach = max(len(plain.alnum_words(n)) for n in [*notices, *PHRASES])
+    rows = []
+    for i in range(150):
+        words = plain.alnum_words(r.choice(list(notices)))
+        words = [w for w in words if r.random() > 0.15 * (i % 3)] + ["redistribution"] * r.randint(0, 3)
+        rows.append((i, " ".join(["pad"] * r.randint(0, 40) + words + ["the", "of"] * r.randint(0, 20))))
+    rows.append((150, "redistribution " * 9000))
+    for row in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), {}, notices).collect():
+        words = rows[row["doc_id"]][1].split()
+        # any window as long as the longest template that holds enough of a notice's words
+        sure = {label for s, label in sets for a in range(min(len(words), 200)) if len(s & set(words[a : a + reach])) >= 0.8 * len(s)}
+        able = {label for s, label in sets if len(s & set(words)) >= 0.8 * len(s)}
+        got = set(row["labels"].split(",")) - {""}
+        assert sure <= got <= able, row
+
+
 def test_near_duplicates(spark, docs, none):
     base = prose(7, 300).split()
     copies = []
