@@ -29,8 +29,9 @@ def erase_runners(spark: SparkSession, root: str, erased: DataFrame, event: Even
     without such rows are not touched, so a second run changes nothing.
 
     Returns (table_name, erased): rows erased per table, for gold documents changed or
-    withdrawn. What stays of each table is first written to a folder beside the layers. If the
-    job stops while it replaces tables, that folder ``erasing-...`` still holds them whole.
+    withdrawn. What stays of each table is first written to a folder ``erasing-...`` under
+    ``root``, which goes at the end. If the job stops while it replaces tables, the folder is
+    still there and ``finish_erasure`` completes the work.
     """
     root = root.rstrip("/")
     bronze = {t: layer_path(root, "bronze", "ALL", t) for t in ("runners", "checkins", *(s.table for s in event.sheets))}
@@ -65,13 +66,28 @@ def erase_runners(spark: SparkSession, root: str, erased: DataFrame, event: Even
     staged = f"{root}/erasing-{uuid4().hex}"
     for i, (_, _, _, (rest, _)) in enumerate(changed):
         rest.write.parquet(f"{staged}/{i}")
-    for i, (name, path, by, (rest, _)) in enumerate(changed):
-        writer = spark.read.schema(rest.schema).parquet(f"{staged}/{i}").write.mode("overwrite")
-        writer = writer.partitionBy(by) if by else writer
-        if name.startswith("gold"):
-            writer.option("ignoreNullFields", "true").json(path)
-        else:
-            writer.parquet(path)
     if changed:
+        # written last: a folder with this list holds every table whole
+        tables = [(i, path[len(root) + 1 :], by) for i, (_, path, by, _) in enumerate(changed)]
+        spark.createDataFrame(tables, "part int, path string, by string").coalesce(1).write.parquet(f"{staged}/tables")
+        finish_erasure(spark, root, staged)
         remove_folder(spark, staged)
     return spark.createDataFrame(counts, "table_name string, erased long")
+
+
+def finish_erasure(spark: SparkSession, root: str, staged: str) -> None:
+    """Replace the tables under ``root`` by what ``erase_runners`` left of them in the folder ``staged``.
+
+    For a run that stopped while replacing them; doing it again changes nothing. ``staged`` is
+    kept. If it has no ``tables`` yet, the run stopped before it touched any layer: erase again.
+    """
+    for t in spark.read.parquet(f"{staged}/tables").orderBy("part").collect():  # one row per table
+        writer = spark.read.parquet(f"{staged}/{t['part']}").write.mode("overwrite")
+        # whole tables, whatever the session says: a folder of which no row stays must go
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer = writer.partitionBy(t["by"]) if t["by"] else writer
+        path = f"{root.rstrip('/')}/{t['path']}"
+        if t["path"].startswith("gold"):
+            writer.option("ignoreNullFields", "true").json(path)
+        else:
+            writer.parquet(path)

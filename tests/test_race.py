@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -110,6 +112,39 @@ def test_erased_runners_are_in_no_layer(spark, sf_tiny, scratch):
     assert all(r.erased == 0 for r in erasure.erase_runners(spark, scratch, erased).collect())
 
 
+def test_a_stopped_erasure_can_be_finished(spark, sf_tiny, scratch, monkeypatch):
+    stopped, whole = f"{scratch}/stopped", f"{scratch}/whole"
+    jobs.all_routes_to_gold(spark, sf_tiny, stopped)
+    shutil.copytree(stopped, whole)
+    erased = spark.read.parquet(f"{sf_tiny}/runners.parquet").filter("birthYear = 1990").select(F.col("id").alias("runner_id"))
+
+    def stored(root):
+        names = [f"bronze/all/{t}" for t in ("runners", "checkins", "excel_10k", "excel_25k")] + ["silver_all/runners", "silver_all/checkins"]
+        tables = {t: spark_rows(spark.read.parquet(f"{root}/{t}")) for t in names}
+        return tables | {"gold": spark_rows(jobs.scan_gold_partitioned(spark, f"{root}/gold_all"))}
+
+    def same(got, want):
+        for table, rows in want.items():
+            assert_same_bag(got[table], rows, table)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(erasure, "finish_erasure", stop)
+        erasure.erase_runners(spark, stopped, erased)
+    same(stored(stopped), stored(whole))
+    erasure.erase_runners(spark, whole, erased)
+    assert not glob.glob(f"{whole}/erasing-*")
+    # the roster was replaced before the stop, the scans only in part
+    (staged,) = glob.glob(f"{stopped}/erasing-*")
+    for part, table, rows in ((0, "runners", 10**9), (1, "checkins", 3)):
+        spark.read.parquet(f"{staged}/{part}").limit(rows).write.mode("overwrite").parquet(f"{stopped}/bronze/all/{table}")
+    for _ in range(2):
+        erasure.finish_erasure(spark, stopped, staged)
+        same(stored(stopped), stored(whole))
+
+
 def test_another_event_takes_only_its_own_routes(spark, sf_tiny, scratch):
     event = replace(DEFAULT_EVENT, sheets=(SheetSpec("12k", "12KM", 1, "excel_12k"),))
     with pytest.raises(ValueError, match="12KM"):
