@@ -15,8 +15,9 @@ Two documents at similarity 0.75 share no band with a chance of 5 in a million.
 
 Large groups cost no pair of their own for each two members. Equal sets are one document
 from the start. In a band's group, every member is first compared with one pivot, which
-joins most true groups; then only members outside the group's largest component are
-compared with the rest.
+joins most true groups. Where a band still holds several components, its members meet only
+through rare shingles: two sets that reach the threshold always share one among their
+rarest, while texts that merely have a common passage do not meet there.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ LONGS = MINIMA * BITS // 64
 # The estimate's standard deviation at 0.75 is 0.04; a pair is let go at five of them below.
 SLACK = 0.2
 PLACES = 1024
+# Entries of the table that tells rare shingles from frequent ones.
+COUNTERS = 1 << 18
 _STEP_ROWS = 512
 _RANDOM = np.random.default_rng(2024)
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -181,6 +184,69 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return saved(both.mapInArrow(check, "a long, b long"), "confirmed-links")
 
 
+def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a document of (id, component, text) must meet any other that reaches the threshold.
+
+    All sets are sorted by one order, rare shingles first. The first shingle that two
+    similar sets share lies so early that enough are left behind it; ``place`` counts from 0,
+    and ``early`` says whether it would also do for a partner of the same size or larger.
+    How frequent a shingle is, is read from a table of fixed size. Those that share an entry
+    count together, which changes the order but loses no pair.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _STEP_ROWS):
+                hashes, _ = shingle_sets(batch.column(0).slice(at, _STEP_ROWS))
+                totals += np.bincount((hashes & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        filled = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(totals[filled])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[found["counter"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _STEP_ROWS):
+                batch = whole.slice(at, _STEP_ROWS)
+                hashes, first = shingle_sets(batch.column(2))
+                owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
+                order = np.lexsort((hashes, shared.value[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)], owner))
+                n, place = np.diff(first)[owner], np.arange(len(owner)) - first[owner]
+                keep = (n - place) * 100 >= percent * n
+                early = (n - place) * (100 + percent) >= 2 * percent * n
+                ids = batch.select(["id", "component"]).take(pa.array(owner[keep]))
+                values = (hashes[order][keep].view(np.int64), n[keep], place[keep], early[keep])
+                yield pa.RecordBatch.from_arrays([*ids.columns, *map(pa.array, values)], ["id", "component", "shingle", "n", "place", "early"])
+
+    schema = "id long, component long, shingle long, n long, place long, early boolean"
+    return texts.select("id", "component", "text").mapInArrow(rank, schema)
+
+
+def _sharing_rare_shingles(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of ``members`` (id, component) in different components that may reach the threshold; none is lost."""
+    texts = rows.select(F.col("row").alias("id"), "text").join(members.hint("merge"), "id")
+    rare = saved(_rarest(saved(texts, "open-texts"), percent), "rare-shingles")
+    # shingles within one component link nothing new, and members of a shingle's largest component need not meet each other
+    parts = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+    ties = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"), F.max("early").alias("early"))
+    tied = saved(rare.join(ties.filter("parts > 1 and early").select("shingle", "largest"), "shingle"), "tied-shingles")
+
+    def member(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("component", "n", "place")))
+
+    outside = F.col("component") != F.col("largest")
+    early = tied.filter("early")
+    met = member(early.filter(outside), "a").join(member(tied, "b"), "shingle")
+    met = met.union(member(early.filter(~outside), "a").join(member(tied.filter(outside), "b"), "shingle"))
+    enough = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    met = met.filter((F.col("component_a") != F.col("component_b")) & (F.col("n_a") <= F.col("n_b")) & enough)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _grouped(rows: DataFrame, percent: int) -> DataFrame:
     """The component of every row of (row, doc_id, text), with the row that stands for it.
 
@@ -209,23 +275,15 @@ def _grouped(rows: DataFrame, percent: int) -> DataFrame:
     links = _confirmed(near, rows, percent)
     components = connected_components(links)
 
-    # members that the pivots left outside the largest component of their group
+    # groups that the pivots left in several components may hold further links between those
     placed = members.join(components, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     placed = saved(placed, "placed-members")
-    shares = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = shares.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    open_ = placed.join(largest.filter("parts > 1").drop("parts"), "band").join(bits, "id")
-    open_ = saved(open_, "open-groups")
-
-    def member(rows: DataFrame, name: str) -> DataFrame:
-        values = (F.col(c).alias(f"{c}_{name}") for c in ("n", "bits", "odd"))
-        return rows.select("band", F.col("id").alias(name), F.col("component").alias(f"of_{name}"), *values)
-
-    rest, every = member(open_.filter("component <> largest"), "a"), member(open_, "b")
-    more = rest.join(every, "band").filter((F.col("of_a") != F.col("of_b")) & _similar(percent))
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    parted = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    open_ = saved(placed.join(parted.select("band"), "band").select("id", "component").distinct(), "open-members")
+    more = _sharing_rare_shingles(open_, rows, percent)
     tested = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = saved(more.join(tested, ["a", "b"], "left_anti"), "further-pairs")
+    more = saved(more.join(tested, ["a", "b"], "left_anti"), "rare-pairs")
+    more = saved(more.join(side("a"), "a").join(side("b"), "b").filter(_similar(percent)).select("a", "b"), "further-pairs")
     if not more.isEmpty():
         components = connected_components(links.union(_confirmed(more, rows, percent)))
 

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chiptime.llm import licenses, near_duplicates, packing, personal_data, token_counts, token_files
 from chiptime.llm.components import connected_components
@@ -223,6 +224,33 @@ def test_odd_places_never_overstate_the_difference(spark):
         assert differ <= apart and (differ > 0 or apart % 2 == 0)
 
 
+def test_rare_shingles_bring_all_similar_texts_together(spark):
+    draw = random.Random(5)
+    passage = [f"p{i}" for i in range(90)]
+    texts = []
+    for i in range(300):  # a shared passage and more or less text of their own; every third is a changed copy of the one before
+        words = passage[: draw.randint(40, 90)] + [f"w{i}x{j}" for j in range(draw.randint(0, 60))]
+        if i % 3 == 2:
+            words = texts[-1].split()
+            for _ in range(draw.randint(0, 4)):
+                words[draw.randrange(len(words))] = f"c{i}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    members = rows.select(F.col("row").alias("id"), (F.col("row") % 7).alias("component"))
+    found = {tuple(r) for r in near_duplicates._sharing_rare_shingles(members, rows, 75).collect()}
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    linked = {(a, b) for b in range(300) for a in range(b) if a % 7 != b % 7 and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(linked) > 100 and linked <= found
+
+
+def test_texts_with_a_common_passage_do_not_meet(spark):
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = [(i, passage + " " + " ".join(f"w{i}x{j}" for j in range(20))) for i in range(300)]
+    rows = spark.createDataFrame(texts, "row long, text string")
+    members = rows.select(F.col("row").alias("id"), F.col("row").alias("component"))
+    assert near_duplicates._sharing_rare_shingles(members, rows, 75).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     assert {r["id"]: r["component"] for r in connected_components(links).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50}
