@@ -120,6 +120,16 @@ def test_stream_silver_and_gold_match_batch(spark, sf_tiny, scratch):
     assert_same_bag(spark_rows(live.read_stream_gold(spark, f"{scratch}/gold")), spark_rows(data.gold("ALL")), "gold")
 
 
+def test_live_silver_keeps_no_state(spark, sf_tiny, scratch):
+    """A micro-batch costs what its own scans need, not a state store for each shuffle partition."""
+    data = RaceData.from_folder(spark, sf_tiny)
+    _export_files(spark, sf_tiny, f"{scratch}/in", files=1)
+    query = live.checkins_to_silver(data, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+    assert_same_bag(spark_rows(live.read_stream_silver(spark, f"{scratch}/silver")), spark_rows(data.deduped("ALL")), "silver")
+
+
 def test_stream_counts_match_batch(spark, sf_tiny, scratch):
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.checkpoint_counts_10min(
         spark, src, f"{scratch}/counts", f"{scratch}/ckpt", max_files_per_trigger=1))
