@@ -130,6 +130,14 @@ def test_live_silver_keeps_no_state(spark, sf_tiny, scratch):
     assert_same_bag(spark_rows(live.read_stream_silver(spark, f"{scratch}/silver")), spark_rows(data.deduped("ALL")), "silver")
 
 
+def test_live_gold_keeps_no_state(spark, sf_tiny, scratch):
+    data = RaceData.from_folder(spark, sf_tiny)
+    _export_files(spark, sf_tiny, f"{scratch}/in", files=1)
+    query = live.gold_timeline_stream(data, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+
+
 def test_stream_counts_match_batch(spark, sf_tiny, scratch):
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.checkpoint_counts_10min(
         spark, src, f"{scratch}/counts", f"{scratch}/ckpt", max_files_per_trigger=1))
