@@ -138,6 +138,32 @@ def test_live_gold_keeps_no_state(spark, sf_tiny, scratch):
     assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
 
 
+def test_live_gold_takes_a_backlog_in_one_update(spark, sf_tiny, scratch):
+    """Documents are built once for all exports that wait, however few of them silver takes at a time."""
+    data = RaceData.from_folder(spark, sf_tiny)
+    _export_files(spark, sf_tiny, f"{scratch}/in", files=3)
+    live.gold_timeline_stream(
+        data, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/ckpt", max_files_per_trigger=1
+    ).awaitTermination()
+    assert sorted(f for f in os.listdir(f"{scratch}/silver") if f.startswith("batch=")) == [f"batch={n}" for n in range(4)]
+    assert [f for f in os.listdir(f"{scratch}/gold") if f.startswith("batch=")] == ["batch=0"]
+    assert_same_bag(spark_rows(live.read_stream_gold(spark, f"{scratch}/gold")), spark_rows(data.gold("ALL")), "gold")
+
+
+def test_running_live_gold_follows_silver_and_stops_it(spark, sf_tiny, scratch):
+    data = RaceData.from_folder(spark, sf_tiny)
+    _export_files(spark, sf_tiny, f"{scratch}/in", files=1)
+    gold = live.gold_timeline_stream(
+        data, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/ckpt", available_now=False, processing_time="1 second"
+    )
+    silver = next(q for q in spark.streams.active if q.id != gold.id)
+    silver.processAllAvailable()
+    gold.processAllAvailable()
+    assert_same_bag(spark_rows(live.read_stream_gold(spark, f"{scratch}/gold")), spark_rows(data.gold("ALL")), "gold")
+    gold.stop()
+    assert silver.awaitTermination(60)
+
+
 def test_stream_counts_match_batch(spark, sf_tiny, scratch):
     _in_two_waves(spark, sf_tiny, scratch, lambda src: live.checkpoint_counts_10min(
         spark, src, f"{scratch}/counts", f"{scratch}/ckpt", max_files_per_trigger=1))
