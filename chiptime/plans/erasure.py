@@ -4,22 +4,33 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chiptime.functions.text import bib_text
+from chiptime.operators.joins import hint_broadcast, lookup_tables_fit
 from chiptime.operators.timeline import gold_timeline
-from chiptime.plans.jobs import scan_gold_partitioned
+from chiptime.plans.jobs import GOLD_FILES, scan_gold_partitioned
 from chiptime.settings import DEFAULT_EVENT, EventSettings
-from chiptime.sources.layers import layer_path
+from chiptime.sources.layers import PARQUET_CODEC, layer_path, sink_parquet
 from chiptime.sources.workspace import remove_folder
 
+# Up to this many erased runners (about 100 MB in each task's memory) are sent to the stored tables; with
+# more, the tables are shuffled to meet them.
+SENT_RUNNERS = 2_000_000
 
-def written_bib(text: str = "BIB") -> F.Column:
+
+def written_bib(text: str = "BIB") -> Column:
     """The bib a sheet's cell stands for: without outer spaces and a final ``.0``."""
     return F.regexp_replace(F.btrim(F.col(text), F.lit(" ")), r"\.0\z", "")
 
 
+def split_rows(rows: DataFrame, key: Column, gone: DataFrame, few: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows that stay and those whose ``key`` is in the one column of ``gone``, which is sent to them if it holds ``few``."""
+    other = hint_broadcast(gone.select(F.col(gone.columns[0]).alias("_gone")), few)
+    return rows.join(other, key == F.col("_gone"), "left_anti"), rows.join(other, key == F.col("_gone"), "left_semi")
+
+
 def erase_runners(spark: SparkSession, root: str, erased: DataFrame, event: EventSettings = DEFAULT_EVENT) -> DataFrame:
     """Remove runners from the layers that ``all_routes_to_gold`` stored under ``root``.
 
@@ -33,19 +44,27 @@ def erase_runners(spark: SparkSession, root: str, erased: DataFrame, event: Even
     ``root``, which goes at the end. If the job stops while it replaces tables, the folder is
     still there and ``finish_erasure`` completes the work.
     """
-    root = root.rstrip("/")
+    people = erased.select("runner_id").distinct().persist()
+    try:
+        return _erase(spark, root.rstrip("/"), people, event)
+    finally:
+        people.unpersist()
+
+
+def _erase(spark: SparkSession, root: str, people: DataFrame, event: EventSettings) -> DataFrame:
     bronze = {t: layer_path(root, "bronze", "ALL", t) for t in ("runners", "checkins", *(s.table for s in event.sheets))}
     silver = {t: f"{root}/silver_all/{t}" for t in ("runners", "checkins")}
-    people = erased.select("runner_id").distinct()
+    few = lookup_tables_fit(people, max_rows=SENT_RUNNERS)
+    people = hint_broadcast(people, few)
     roster = spark.read.parquet(bronze["runners"])
     held = roster.select(F.col("id").alias("runner_id"), bib_text("bibNumber").alias("bib")).filter("bib is not null")
-    theirs = held.join(people, "runner_id", "left_semi").select("bib").distinct()
-    theirs_alone = theirs.join(held.join(people, "runner_id", "left_anti"), "bib", "left_anti")
+    # a runner has one bib, so there are no more of these than erased runners
+    theirs = hint_broadcast(held.join(people, "runner_id", "left_semi").select("bib").distinct(), few)
+    others = held.join(theirs, "bib", "left_semi").join(people, "runner_id", "left_anti").select("bib")
+    theirs_alone = hint_broadcast(theirs.join(others, "bib", "left_anti"), few)
 
-    def without(path: str, key, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows, name = spark.read.parquet(path), gone.columns[0]
-        other = gone.select(F.col(name).alias("_gone"))
-        return rows.join(other, key == F.col("_gone"), "left_anti"), rows.join(other, key == F.col("_gone"), "left_semi")
+    def without(path: str, key: Column, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_rows(spark.read.parquet(path), key, gone, few)
 
     parts = [("bronze runners", bronze["runners"], None, without(bronze["runners"], F.col("id"), people))]
     parts.append(("bronze checkins", bronze["checkins"], None, without(bronze["checkins"], F.col("runner"), people)))
@@ -65,7 +84,7 @@ def erase_runners(spark: SparkSession, root: str, erased: DataFrame, event: Even
     changed = [p for p, (_, n) in zip(parts, counts) if n]
     staged = f"{root}/erasing-{uuid4().hex}"
     for i, (_, _, _, (rest, _)) in enumerate(changed):
-        rest.write.parquet(f"{staged}/{i}")
+        sink_parquet(rest, f"{staged}/{i}")
     if changed:
         # written last: a folder with this list holds every table whole
         tables = [(i, path[len(root) + 1 :], by) for i, (_, path, by, _) in enumerate(changed)]
@@ -88,6 +107,6 @@ def finish_erasure(spark: SparkSession, root: str, staged: str) -> None:
         writer = writer.partitionBy(t["by"]) if t["by"] else writer
         path = f"{root.rstrip('/')}/{t['path']}"
         if t["path"].startswith("gold"):
-            writer.option("ignoreNullFields", "true").json(path)
+            writer.options(**GOLD_FILES).json(path)
         else:
-            writer.parquet(path)
+            writer.option("compression", PARQUET_CODEC).parquet(path)

@@ -38,10 +38,14 @@ from chiptime.sources.layers import (
     scan_layer,
     scan_route_table,
     sink_json_lines,
+    sink_parquet,
     write_route_tables,
 )
 from chiptime.sources.tables import read_table
 
+# How the documents of all routes are written.
+GOLD_FILES = {"ignoreNullFields": "true", "compression": "gzip"}
+
 
 def standard_sources(fmt: str = "parquet", event: EventSettings = DEFAULT_EVENT, route: str = "ALL") -> list[SourceSpec]:
     """Sources of a run of ``route``: four app exports and the route's sheets.
@@ -189,7 +193,7 @@ def all_routes_to_gold(
     """Raw inputs to gold for every route in one job.
 
     Lands bronze for ALL, reconciles all routes with every sheet in one pass,
-    writes silver partitioned by route and gold JSON Lines partitioned by
+    writes silver partitioned by route and gzipped gold JSON Lines partitioned by
     route (``gold_all/route=<name>``), each step reading the previous step's
     stored output. Every route named in the routes table is published,
     including routes without a station sheet. Reruns overwrite all three.
@@ -201,12 +205,12 @@ def all_routes_to_gold(
     data = RaceData(load_bronze(spark, output_root, "ALL", tag_places, event), event)
     silver_root = f"{output_root.rstrip('/')}/silver_all"
     silver = complete_roster(data.deduped("ALL"), data.roster)
-    silver.write.mode("overwrite").partitionBy("corrected_route").parquet(f"{silver_root}/checkins")
-    data.roster.write.mode("overwrite").partitionBy("route").parquet(f"{silver_root}/runners")
-    data.checkpoints.write.mode("overwrite").partitionBy("checkpoint_route").parquet(f"{silver_root}/checkpoints")
+    sink_parquet(silver, f"{silver_root}/checkins", by="corrected_route")
+    sink_parquet(data.roster, f"{silver_root}/runners", by="route")
+    sink_parquet(data.checkpoints, f"{silver_root}/checkpoints", by="checkpoint_route")
     gold = documents_by_route(spark.read.parquet(f"{silver_root}/checkins"), data.routes, event)
     gold_root = f"{output_root.rstrip('/')}/gold_all"
-    gold.write.mode("overwrite").partitionBy("route").option("ignoreNullFields", "true").json(gold_root)
+    gold.write.mode("overwrite").partitionBy("route").options(**GOLD_FILES).json(gold_root)
     return scan_gold_partitioned(spark, gold_root)
 
 

@@ -32,10 +32,15 @@ def layer_path(root: str, layer: str, route: str, table: str | None = None) -> s
     return f"{p}/{table}" if table else p
 
 
-def sink_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
-    """Replace the folder at ``path`` with ``df`` as Parquet."""
+# Most of a layer is random ids, which Spark's default codec leaves at their full length.
+PARQUET_CODEC = "zstd"
+
+
+def sink_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None, by: str | None = None) -> None:
+    """Replace the folder at ``path`` with ``df`` as Parquet, with a subfolder for each value of ``by``."""
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite").option("compression", PARQUET_CODEC)
+    (writer.partitionBy(by) if by else writer).parquet(path)
 
 
 def write_route_tables(tables: dict[str, DataFrame], root: str, layer: str, route: str) -> dict[str, str]:

@@ -88,6 +88,20 @@ def test_applied_changes_give_the_new_timelines(spark, scratch):
     assert found[-1] == []
 
 
+def test_stored_tables_stay_in_place_when_few_runners_are_erased(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "runner string, n int")
+    gone = spark.createDataFrame([("a",)], "runner_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both were large
+    try:
+        rest, theirs = erasure.split_rows(rows, F.col("runner"), gone, few=True)
+        for part, numbers in ((rest, [2, 4]), (theirs, [1, 3])):
+            assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.n for r in part.collect()) == numbers
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_erased_runners_are_in_no_layer(spark, sf_tiny, scratch):
     jobs.all_routes_to_gold(spark, sf_tiny, scratch)
     roster = spark.read.parquet(f"{sf_tiny}/runners.parquet")
