@@ -9,9 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from chiptime.operators.normalize import earliest_app_scans
 from chiptime.operators.reconcile import SILVER_COLUMNS
 from chiptime.operators.timeline import gold_timeline
-from chiptime.plans import jobs
+from chiptime.plans import core, jobs
 from chiptime.plans import queries as q
 from chiptime.plans.core import RaceData
 from chiptime.sources.layers import layer_path, scan_all_routes, scan_route_table
@@ -110,6 +111,13 @@ def test_route_split_consistency_is_clean(spark, sf_tiny):
         assert r.rows_all == r.rows_route > 0
 
 
+def test_row_counts_of_all_routes_share_the_app_scans(spark, sf_tiny, monkeypatch):
+    calls = []
+    monkeypatch.setattr(core, "earliest_app_scans", lambda scans: calls.append(1) or earliest_app_scans(scans))
+    assert q.layer_row_counts(spark, sf_tiny).count() == 15
+    assert len(calls) == 1
+
+
 def test_layer_row_counts_match_tables(spark, sf_tiny):
     counts = {(r.route, r.table_name): r.row_count for r in q.layer_row_counts(spark, sf_tiny).collect()}
     data = RaceData.from_folder(spark, sf_tiny)
