@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chiptime.functions.clock import clock_minutes_readable, parse_scan_time
-from chiptime.functions.scans import resolve_route
-from chiptime.operators.joins import join_splitting_hot_keys
 
 SHEET_KEY = ["workbook", "sheet", "rowNumber"]
+# What is compared of the deduplicated scans.
+KEPT_COLUMNS = ["runner_id", "bibNumber", "checkpoint_id", "scannedAt", "corrected_route", "source_priority"]
 
 
-def _kept(deduped: DataFrame) -> DataFrame:
+def _kept(deduped: DataFrame, *more: str) -> DataFrame:
     names = {"runner_id": "k_runner", "checkpoint_id": "k_stage", "source_priority": "k_priority", "scannedAt": "k_at"}
-    return deduped.select(*(F.col(c).alias(n) for c, n in names.items()))
+    return deduped.select(*(F.col(c).alias(n) for c, n in names.items()), *more)
 
 
 def _won(priority: Column) -> Column:
@@ -25,26 +25,30 @@ def _same_pair() -> Column:
     return (F.col("runner_id") == F.col("k_runner")) & F.col("stage").eqNullSafe(F.col("k_stage"))
 
 
-def trace_app_scans(checkins: DataFrame, roster: DataFrame, checkpoints: DataFrame, deduped: DataFrame, priority: int) -> DataFrame:
+def trace_app_scans(checkins: DataFrame, deduped: DataFrame, priority: int) -> DataFrame:
     """source, record, bib, place, written_time and fate of every app scan.
 
     The fate is the first that applies: unknown runner, no bib, unreadable time, no route,
-    outranked (another scan of the runner at the stage was kept) or published. Only scans
-    that pass the other tests are compared with the kept ones.
+    outranked (another scan of the runner at the stage was kept) or published. ``deduped``
+    holds a row for every known runner and stage scanned, with the runner's bib and the
+    scan's route, so scans meet it alone and are shuffled once.
     """
-    people = roster.select(F.col("runner_id").alias("r_id"), "bibNumber", F.col("route").alias("own_route"))
-    stages = checkpoints.select(F.col("checkpoint_id").alias("cp_id"), "checkpoint_route")
     scans = checkins.select("id", F.col("runner").alias("runner_id"), F.col("checkpoint").alias("stage"), "scannedAt", parse_scan_time("scannedAt").alias("at"))
-    rows = join_splitting_hot_keys(scans, people, "runner_id", "r_id", "left").join(stages, F.col("stage") == F.col("cp_id"), "left")
-    early = (
-        F.when(F.col("r_id").isNull(), "unknown runner").when(F.col("bibNumber").isNull(), "no bib").when(F.col("at").isNull(), "unreadable time")
-        .when(resolve_route(F.col("checkpoint_route"), F.col("own_route")).isNull(), "no route")
+    rows = scans.filter("runner_id is not null").join(_kept(deduped, "bibNumber", "corrected_route"), _same_pair(), "left")
+    fate = (
+        F.when(F.col("k_runner").isNull(), "unknown runner").when(F.col("bibNumber").isNull(), "no bib").when(F.col("at").isNull(), "unreadable time")
+        .when(F.col("corrected_route").isNull(), "no route").when(_won(F.lit(priority)), "published").otherwise("outranked")
     )
-    rows = rows.withColumn("fate", early)
-    columns = [F.lit("app").alias("source"), F.col("id").alias("record"), F.col("bibNumber").alias("bib"), F.col("stage").alias("place"), F.col("scannedAt").alias("written_time")]
-    left = rows.filter("fate is null").drop("fate").join(_kept(deduped), _same_pair(), "left")
-    last = F.when(_won(F.lit(priority)), "published").otherwise("outranked").alias("fate")
-    return rows.filter("fate is not null").select(*columns, "fate").unionByName(left.select(*columns, last))
+
+    def traced(some: DataFrame, bib: Column, fate: Column) -> DataFrame:
+        return some.select(
+            F.lit("app").alias("source"), F.col("id").alias("record"), bib.alias("bib"), F.col("stage").alias("place"),
+            F.col("scannedAt").alias("written_time"), fate.alias("fate"),
+        )
+
+    # scans without a runner match nothing, and need not meet in one partition to find out
+    nobody = traced(scans.filter("runner_id is null"), F.lit(None).cast("string"), F.lit("unknown runner"))
+    return traced(rows, F.col("bibNumber"), fate).unionByName(nobody)
 
 
 def trace_sheet_rows(sheet_times: DataFrame, roster: DataFrame, unmapped: DataFrame, scans: DataFrame, deduped: DataFrame, sheets: list[str]) -> DataFrame:

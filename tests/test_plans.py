@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from chiptime.operators.trace import trace_app_scans
 from chiptime.plans import queries as q
+from chiptime.plans.core import RaceData
 from tests.test_oracle import CASES
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -42,3 +44,10 @@ def test_filters_reach_the_scan(spark, sf_tiny):
 def test_scan_reduction_happens_before_the_shuffle(spark, sf_tiny):
     text = plan_text(q.dedup_scans_by_priority(spark, sf_tiny))
     assert "partial_min(scannedAt" in text
+
+
+def test_tracing_joins_app_scans_once(spark, sf_tiny):
+    data = RaceData.from_folder(spark, sf_tiny)
+    kept = spark.createDataFrame([], data.deduped().schema)
+    plan = trace_app_scans(data.checkins, kept, 0)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 1
