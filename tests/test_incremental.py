@@ -81,6 +81,7 @@ def test_stream_landing_is_exactly_once(spark, sf_tiny, scratch):
     checkins = spark.read.parquet(f"{sf_tiny}/checkins.parquet")
     assert_same_bag(spark_rows(landed.select(*checkins.columns)), spark_rows(checkins), "landed")
     assert landed.select("source_file").distinct().count() == 4
+    assert all(f.endswith(".zstd.parquet") for f in landed.inputFiles())
 
 
 def test_damaged_export_lands_nothing_and_is_listed(spark, scratch):
